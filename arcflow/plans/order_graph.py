@@ -1,0 +1,46 @@
+"""Jobs on the stand-in graph built from the shared order tables.
+
+The graph has one edge ``o_custkey -> l_partkey`` per line item of an
+existing order (see :func:`arcflow.sources.tables.order_graph_edges`).  It
+exercises the graph operators on any order/line-item dataset.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arcflow.operators import graph as g
+from arcflow.operators import pagerank as pr
+from arcflow.operators import paths as p
+from arcflow.operators import triangles as t
+from arcflow.sources.tables import order_graph_edges
+
+
+def order_graph_follower_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower counts (edge rows per destination) of the order graph."""
+    return g.follower_count(order_graph_edges(spark, data_dir))
+
+
+def order_graph_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk, path and distinct-second-hop counts of the order graph."""
+    return p.two_hop_counts(order_graph_edges(spark, data_dir))
+
+
+def order_graph_triangles(spark: SparkSession, data_dir: str, max_id: int | None = None) -> DataFrame:
+    """The four closed-path counts, optionally under an exclusive id cap."""
+    edges = order_graph_edges(spark, data_dir)
+    if max_id is not None:
+        edges = g.cap_ids(edges, max_id, inclusive=False)
+    return t.triangle_counts(edges).select("walks", "probe_walks", "paths", "probe_paths")
+
+
+def order_graph_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """Exact PageRank of the order graph."""
+    return pr.pagerank_exact(order_graph_edges(spark, data_dir), iterations=iterations)
+
+
+def order_graph_rank_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total exact PageRank of the order graph (equals the vertex count)."""
+    return pr.rank_sum(order_graph_pagerank(spark, data_dir)).select(
+        F.col("rank_sum"), F.col("vertices"))
