@@ -17,7 +17,6 @@ from arcflow.sources.tables import (
     accounts,
     follow_edges,
     follows,
-    order_graph_edges,
     table,
 )
 
@@ -25,5 +24,5 @@ __all__ = [
     "Parsed", "cap_text_ids", "csv_fields", "followee_tokens", "multi_pair_edges",
     "read_lines", "single_pair_edges", "parse_labeled", "read_paths",
     "parse_rank_state", "read_rank_state", "account_ids", "accounts",
-    "follow_edges", "follows", "order_graph_edges", "table",
+    "follow_edges", "follows", "table",
 ]

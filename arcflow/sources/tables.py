@@ -41,19 +41,3 @@ def follow_edges(follows_df: DataFrame, keep_id: bool = False) -> DataFrame:
 def account_ids(accounts_df: DataFrame) -> DataFrame:
     """The account ids as a single ``id`` column."""
     return accounts_df.select(F.col("account_id").alias("id"))
-
-
-def order_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in graph from the shared order tables.
-
-    For every line item whose order exists, one edge ``o_custkey ->
-    l_partkey`` (customer and part keys share one id space); rows with a null
-    end give no edge and repeated rows give parallel edges.
-    """
-    orders = table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
-    items = table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
-    joined = items.join(orders, items.l_orderkey == orders.o_orderkey)
-    return (joined
-            .where(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull())
-            .select(F.col("o_custkey").cast("long").alias("src"),
-                    F.col("l_partkey").cast("long").alias("dst")))

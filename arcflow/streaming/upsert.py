@@ -1,0 +1,92 @@
+"""Merge follow-log batches into a pair table keyed by (follower, followee).
+
+Each micro-batch of the follow stream is reduced to one row per pair and
+merged into the current table with a full outer join; the merged table is
+written as version ``batch_id=<n>``.  The merge only uses ``min``, ``max``
+and sums of per-batch distinct action counts, so the result does not depend
+on how the log is cut into batches or in which order they come; a redelivered
+copy of an action always lands in the same batch as the original (copies
+share ``ingested_at``), so distinct actions add up exactly.  A replayed batch
+``n`` reads version ``n - 1`` again and rewrites version ``n``, so merging a
+batch twice changes nothing.
+
+Each merge rewrites the table.  For very large tables, partition it by a hash
+bucket of ``src`` and rewrite only the buckets a batch touches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+PAIR_COLUMNS = ["src", "dst", "first_followed_at", "last_followed_at", "actions",
+                "last_ingested_at"]
+
+
+def batch_pairs(batch: DataFrame) -> DataFrame:
+    """One row per pair of a batch: time range, distinct actions, latest
+    ingestion."""
+    actions = batch.dropDuplicates(["follow_id"])
+    return (actions.groupBy(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
+            .agg(F.min("followed_at").alias("first_followed_at"),
+                 F.max("followed_at").alias("last_followed_at"),
+                 F.count(F.lit(1)).alias("actions"),
+                 F.max("ingested_at").alias("last_ingested_at")))
+
+
+def merge_pairs(current: DataFrame | None, update: DataFrame) -> DataFrame:
+    """Merge a batch's pairs into the current table."""
+    if current is None:
+        return update.select(*PAIR_COLUMNS)
+    a = current.alias("a")
+    b = update.alias("b")
+    j = a.join(b, (F.col("a.src") == F.col("b.src")) & (F.col("a.dst") == F.col("b.dst")), "full")
+
+    def pick(fn, c):
+        return fn(F.col(f"a.{c}"), F.col(f"b.{c}"))
+
+    return j.select(
+        F.coalesce("a.src", "b.src").alias("src"), F.coalesce("a.dst", "b.dst").alias("dst"),
+        pick(F.least, "first_followed_at").alias("first_followed_at"),
+        pick(F.greatest, "last_followed_at").alias("last_followed_at"),
+        (F.coalesce("a.actions", F.lit(0)) + F.coalesce("b.actions", F.lit(0))).alias("actions"),
+        pick(F.greatest, "last_ingested_at").alias("last_ingested_at"))
+
+
+def _latest_version(spark: SparkSession, table_dir: str, below: int) -> DataFrame | None:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    versions = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            v = int(name.split("=", 1)[1])
+            if v < below:
+                versions.append(v)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_dir}/batch_id={max(versions)}")
+
+
+def upsert_stream(stream: DataFrame, checkpoint: str, table_dir: str) -> StreamingQuery:
+    """Start the merge query over a follow-log stream."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = _latest_version(spark, table_dir, batch_id)
+        merged = merge_pairs(current, batch_pairs(batch))
+        merged.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(merge).trigger(availableNow=True).start())
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of the pair table."""
+    table = _latest_version(spark, table_dir, 1 << 62)
+    if table is None:
+        raise FileNotFoundError(f"no pair table version under {table_dir}")
+    return table
