@@ -52,9 +52,9 @@ def _deferred_steps(vertex_cte: str, links_cte: str, iterations: int, carry: flo
             f" AS score\n  FROM S LEFT JOIN (SELECT L.dst AS id, sum(L.n * ((q.score + {c}.c) / q.out)) AS x"
             f" FROM L JOIN {p} q ON L.src = q.id, {c} GROUP BY L.dst) x USING (id))")
         parts.append(
-            f"c{i} AS (SELECT coalesce(sum(floor((q.score + {c}.c) * CAST(100000.0 AS DOUBLE))), 0.0)"
-            f" / CAST(100000.0 AS DOUBLE) * CAST(0.85 AS DOUBLE) / N.n AS c\n"
-            f"  FROM {p} q, {c}, N WHERE q.out = 0)")
+            f"c{i} AS (SELECT t.u / CAST(100000.0 AS DOUBLE) * CAST(0.85 AS DOUBLE) / N.n AS c\n"
+            f"  FROM (SELECT coalesce(sum(floor((q.score + {c}.c) * CAST(100000.0 AS DOUBLE))), 0.0)"
+            f" AS u FROM {p} q, {c} WHERE q.out = 0) t, N)")
     return "WITH " + ",\n".join(parts) + "\n" + final.replace("{last}", f"s{iterations}")
 
 
