@@ -19,8 +19,10 @@ on the source and the contributions are summed per destination with partial
 aggregation.  Links of a source with more than ``block`` out-links are spread
 over several salt buckets and that source's rank row is replicated to each,
 so a bot following millions of accounts does not pin one task.  The link table
-is checkpointed once; each iteration's ranks are checkpointed to cut the
-lineage, and the dangling mass is a one-number aggregate of that checkpoint.
+is persisted once, hash-partitioned by its join key.  Each iteration's ranks
+are cached and reliably checkpointed every few iterations, so the lineage
+stays short and a lost executor recomputes at most a few iterations; the
+dangling mass is a one-number aggregate that also builds the cached state.
 """
 
 from __future__ import annotations
@@ -124,47 +126,75 @@ def _vertex_state(verts: DataFrame, out: DataFrame, value: str) -> DataFrame:
             .withColumn(value, F.lit(1.0)))
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _prepare_links(links: DataFrame) -> DataFrame:
+    """Persist the loop-invariant link table hash-partitioned by its join key,
+    so iterations shuffle only the (much smaller) rank side."""
+    return links.repartition(_partitions(links), "src", "_salt").persist()
+
+
+def _advance(state: DataFrame, step: int, every: int, last: bool) -> DataFrame:
+    """Materialize the new state: a reliable checkpoint every ``every``
+    iterations and after the last one (cutting the lineage), a cache
+    otherwise (so the lineage is at most ``every`` iterations long)."""
+    if step % every == 0 or last:
+        return state.checkpoint(eager=True)
+    return state.persist()
+
+
 def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterations: int = 10,
-                   block: int = LINK_BLOCK) -> DataFrame:
+                   block: int = LINK_BLOCK, checkpoint_every: int = 4) -> DataFrame:
     """``(id, rank)`` after ``iterations`` exact-mode iterations."""
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
-    links = links.checkpoint(eager=True)
+    links = _prepare_links(links)
     verts = vertices(edges, vertex_ids)
-    state = _vertex_state(verts, out, "rank").select("id", "out", "_s", "rank").checkpoint(eager=True)
+    state = _vertex_state(verts, out, "rank").select("id", "out", "_s", "rank").persist()
     n = state.count()
-    for _ in range(iterations):
+    previous = []
+    for i in range(1, iterations + 1):
         d = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
         sums = _contributions(state, links, "rank")
-        state = (state.join(sums, "id", "left")
-                 .select("id", "out", "_s",
-                         (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))
-                          + F.lit(DAMPING * d / n)).alias("rank"))
-                 .checkpoint(eager=True))
+        nxt = (state.join(sums, "id", "left")
+               .select("id", "out", "_s",
+                       (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))
+                        + F.lit(DAMPING * d / n)).alias("rank")))
+        previous.append(state)
+        state = _advance(nxt, i, checkpoint_every, i == iterations)
+        if i % checkpoint_every == 0 or i == iterations:
+            for old in previous:
+                old.unpersist()
+            previous = []
+    links.unpersist()
     return state.select("id", "rank")
 
 
 def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
                         carry: float = 0.0, n: int | None = None, block: int = LINK_BLOCK,
-                        on_iteration: Callable[[int, DataFrame, float], DataFrame] | None = None
-                        ) -> DeferredResult:
+                        on_iteration: Callable[[int, DataFrame, float], DataFrame] | None = None,
+                        checkpoint_every: int = 4) -> DeferredResult:
     """Run deferred-mode iterations from stored ``scores (id, score)``.
 
     ``weighted`` holds ``(src, dst, n)`` link entries with repeats counted in
     ``n``; every link end must have a score row.  ``on_iteration(i, state,
     carry)`` may persist the state of iteration ``i`` and return the table to
     continue from (for example the state read back from its written folder);
-    by default each state is checkpointed.
+    otherwise states are cached and checkpointed every ``checkpoint_every``
+    iterations.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     links, out = _link_table(weighted, block)
-    links = links.checkpoint(eager=True)
+    links = _prepare_links(links)
     state = (scores.select("id", "score").join(out, "id", "left")
-             .fillna({"out": 0.0, "_s": 1}).checkpoint(eager=True))
+             .fillna({"out": 0.0, "_s": 1}).persist())
     if n is None:
         n = state.count()
+    previous = []
     for i in range(1, iterations + 1):
         x = state.withColumn("_x", F.col("score") + F.lit(carry))
         units = x.where(F.col("out") == 0).agg(F.sum(truncate_decimals("_x"))).first()[0] or 0
@@ -173,11 +203,20 @@ def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
                .select("id", "out", "_s",
                        (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))).alias("score")))
         carry = units / 100000.0 * DAMPING / n
+        previous.append(state)
         if on_iteration is not None:
-            state = on_iteration(i, nxt, carry)
-            state = state.select("id", "score").join(out, "id", "left").fillna({"out": 0.0, "_s": 1})
+            written = on_iteration(i, nxt, carry)
+            state = (written.select("id", "score").join(out, "id", "left")
+                     .fillna({"out": 0.0, "_s": 1}).persist())
+            release = True
         else:
-            state = nxt.checkpoint(eager=True)
+            state = _advance(nxt, i, checkpoint_every, i == iterations)
+            release = i % checkpoint_every == 0 or i == iterations
+        if release:
+            for old in previous:
+                old.unpersist()
+            previous = []
+    links.unpersist()
     return DeferredResult(state.select("id", "score"), carry)
 
 

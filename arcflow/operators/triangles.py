@@ -71,24 +71,33 @@ def _oriented(pairs: DataFrame) -> DataFrame:
         F.when(lo_first, F.col("d_hi")).otherwise(F.col("d_lo")).alias("dx"))
 
 
+def _triangles_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Triangles of a pair table from :func:`_pairs_and_loops`."""
+    o = _oriented(pairs).persist()
+    left = o.select(F.col("u"), F.col("x").alias("v"), F.col("dx").alias("dv"))
+    right = o.select(F.col("u").alias("u2"), F.col("x").alias("w"), F.col("dx").alias("dw"))
+    v_first = (F.col("dv") < F.col("dw")) | ((F.col("dv") == F.col("dw")) & (F.col("v") < F.col("w")))
+    wedges = grid_join(left, "u", ["v"], right, "u2", ["w"], condition=v_first).select("u", "v", "w")
+    closing = o.select(F.col("u").alias("v"), F.col("x").alias("w"),
+                       F.col("n_ux").alias("n_vw"), F.col("n_xu").alias("n_wv"))
+    tri = wedges.join(closing.hint("shuffle_hash"), ["v", "w"])
+    uv = o.select(F.col("u"), F.col("x").alias("v"), F.col("n_ux").alias("n_uv"),
+                  F.col("n_xu").alias("n_vu"))
+    uw = o.select(F.col("u"), F.col("x").alias("w"), F.col("n_ux").alias("n_uw"),
+                  F.col("n_xu").alias("n_wu"))
+    tri = tri.join(uv, ["u", "v"]).join(uw, ["u", "w"])
+    return tri.select("u", "v", "w", "n_uv", "n_vu", "n_uw", "n_wu", "n_vw", "n_wv")
+
+
 def undirected_triangles(edges: DataFrame) -> DataFrame:
     """Every set ``{u, v, w}`` of three distinct vertices joined pairwise,
     once, with the six multiplicities ``n_uv, n_vu, n_uw, n_wu, n_vw, n_wv``.
 
-    ``u`` has the lowest rank and ``v`` ranks below ``w``.
+    ``u`` has the lowest rank and ``v`` ranks below ``w``.  Wedges carry only
+    the three ids; multiplicities are attached to the triangles found.
     """
     pairs, _ = _pairs_and_loops(edges)
-    o = _oriented(pairs).cache()
-    left = o.select(F.col("u"), F.col("x").alias("v"), F.col("n_ux").alias("n_uv"),
-                    F.col("n_xu").alias("n_vu"), F.col("dx").alias("dv"))
-    right = o.select(F.col("u").alias("u2"), F.col("x").alias("w"), F.col("n_ux").alias("n_uw"),
-                     F.col("n_xu").alias("n_wu"), F.col("dx").alias("dw"))
-    v_first = (F.col("dv") < F.col("dw")) | ((F.col("dv") == F.col("dw")) & (F.col("v") < F.col("w")))
-    wedges = grid_join(left, "u", ["v"], right, "u2", ["w"], condition=v_first)
-    closing = o.select(F.col("u").alias("cv"), F.col("x").alias("cw"),
-                       F.col("n_ux").alias("n_vw"), F.col("n_xu").alias("n_wv"))
-    tri = wedges.join(closing, (wedges["v"] == closing["cv"]) & (wedges["w"] == closing["cw"]))
-    return tri.select("u", "v", "w", "n_uv", "n_vu", "n_uw", "n_wu", "n_vw", "n_wv")
+    return _triangles_of_pairs(pairs)
 
 
 def _e(c: str):
@@ -101,7 +110,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     ``simple`` here is the number of directed 3-cycles among distinct pairs
     without self-loops (its closed-path count is three times that).
     """
-    tri = undirected_triangles(edges)
+    pairs, loops = _pairs_and_loops(edges)
+    pairs, loops = pairs.persist(), loops.persist()
+    tri = _triangles_of_pairs(pairs)
     c1 = _e("n_uv") * _e("n_vw") * _e("n_wu")
     c2 = _e("n_uw") * _e("n_wv") * _e("n_vu")
     tri_terms = tri.select(
@@ -117,7 +128,6 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
          + c2 * (F.col("n_uw") + F.col("n_wv") + F.col("n_vu"))).alias("probe_paths"),
         (c1 + c2).alias("simple"))
 
-    pairs, loops = _pairs_and_loops(edges)
     mutual = pairs.where((F.col("n_f") > 0) & (F.col("n_r") > 0))
     lx = loops.select(F.col("v").alias("lo"), F.col("l").alias("l_x"))
     ly = loops.select(F.col("v").alias("hi"), F.col("l").alias("l_y"))
@@ -162,7 +172,9 @@ def closed_walks(edges: DataFrame) -> DataFrame:
     Each directed 3-cycle of single edges appears three times, once per
     rotation; the row count equals the ``walks`` closed-path count.
     """
-    tri = undirected_triangles(edges)
+    pairs, loops = _pairs_and_loops(edges)
+    pairs, loops = pairs.persist(), loops.persist()
+    tri = _triangles_of_pairs(pairs)
     c1w = F.col("n_uv") * F.col("n_vw") * F.col("n_wu")
     c2w = F.col("n_uw") * F.col("n_wv") * F.col("n_vu")
     rot = tri.select(F.inline(F.array(
@@ -173,7 +185,6 @@ def closed_walks(edges: DataFrame) -> DataFrame:
         F.struct(F.col("w").alias("a"), F.col("v").alias("b"), F.col("u").alias("c"), c2w.alias("k")),
         F.struct(F.col("v").alias("a"), F.col("u").alias("b"), F.col("w").alias("c"), c2w.alias("k")))))
 
-    pairs, loops = _pairs_and_loops(edges)
     mutual = pairs.where((F.col("n_f") > 0) & (F.col("n_r") > 0))
     both = mutual.select(F.inline(F.array(
         F.struct(F.col("lo").alias("x"), F.col("hi").alias("y"),

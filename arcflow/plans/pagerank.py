@@ -15,7 +15,7 @@ from arcflow.operators import pagerank as pr
 from arcflow.operators.chains import chain_edges
 from arcflow.operators.graph import top_k
 from arcflow.session import new_work_dir
-from arcflow.sinks.text import write_rank_state, write_scalar
+from arcflow.sinks.text import write_rank_state, write_small_text
 from arcflow.sources.rank_state import read_rank_state, require_one_line_per_page
 from arcflow.sources.tables import account_ids, accounts, follow_edges, follows, table
 from arcflow.sources.rank_state import parse_rank_state
@@ -60,16 +60,16 @@ def pagerank_deferred(spark: SparkSession, data_dir: str, iterations: int = 10,
                       state_dir: str | None = None) -> DataFrame:
     """Deferred-mode PageRank of the follow log (repeats count).
 
-    The state of every iteration and its carry are written under
-    ``state_dir`` (``iter=<i>/`` parquet plus ``carry=<i>/`` text), so a
-    stopped run can resume from the last complete iteration.
+    The state of every iteration is written under ``state_dir`` as
+    ``iter=<i>/`` parquet with the carry in a ``carry`` column, so a stopped
+    run can resume from the last complete iteration.
     """
     edges, ids = _graph(spark, data_dir)
     folder = state_dir or new_work_dir(spark, "pagerank-deferred")
 
     def persist(i: int, state: DataFrame, carry: float) -> DataFrame:
-        state.select("id", "score").write.parquet(f"{folder}/iter={i}")
-        write_scalar(spark, {"iteration": i, "carry": repr(carry)}, f"{folder}/carry={i}")
+        (state.select("id", "score", F.lit(carry).alias("carry"))
+         .write.parquet(f"{folder}/iter={i}"))
         return spark.read.parquet(f"{folder}/iter={i}")
 
     result = pr.pagerank_deferred(edges, ids, iterations, on_iteration=persist)
@@ -151,7 +151,7 @@ def run_deferred_state(spark: SparkSession, state: DataFrame, work_dir: str,
     def persist(i: int, scores: DataFrame, c: float) -> DataFrame:
         folder = f"{work_dir}/{i}"
         write_rank_state(scores.select("id", "score").join(links_of, "id"), folder)
-        write_scalar(spark, {"iteration": i, "carry": repr(c)}, f"{work_dir}/carry-{i}")
+        write_small_text(spark, f"{work_dir}/carry-{i}.txt", f"{c!r}\n")
         return read_rank_state(spark, folder).rows.select("id", "score")
 
     result = pr.deferred_iterations(weighted, state.select("id", "score"), iterations, carry, n,

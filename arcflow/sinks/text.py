@@ -77,6 +77,19 @@ def write_scalar(spark: SparkSession, values: dict[str, object], path: str) -> N
      .write.mode("errorifexists").text(path))
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file (a report or a carried scalar) through the
+    Hadoop file system of ``path``, without running a Spark job."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a written text folder back as one ``line`` per row."""
     return spark.read.text(path).select(F.col("value").alias("line"))
