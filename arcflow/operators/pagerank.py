@@ -136,13 +136,28 @@ def _prepare_links(links: DataFrame) -> DataFrame:
     return links.repartition(_partitions(links), "src", "_salt").persist()
 
 
-def _advance(state: DataFrame, step: int, every: int, last: bool) -> DataFrame:
-    """Materialize the new state: a reliable checkpoint every ``every``
-    iterations and after the last one (cutting the lineage), a cache
-    otherwise (so the lineage is at most ``every`` iterations long)."""
+def _advance(state: DataFrame, step: int, every: int, last: bool,
+             cached: list[DataFrame]) -> DataFrame:
+    """Materialize the new state and return the table to continue from.
+
+    Every state is cached (so it is computed once, however often it is read).
+    Every ``every`` iterations and after the last one it is also reliably
+    checkpointed, which cuts the lineage; the checkpoint job reads the cache
+    instead of recomputing the iteration, and the caches of the states before
+    it are released.  The last state is returned as its checkpoint, uncached.
+    ``cached`` holds the states still in memory.
+    """
+    state = state.persist()
+    cached.append(state)
     if step % every == 0 or last:
-        return state.checkpoint(eager=True)
-    return state.persist()
+        state = state.checkpoint(eager=True)
+        for old in cached:
+            old.unpersist()
+        cached[:] = []
+        if not last:
+            state = state.persist()
+            cached.append(state)
+    return state
 
 
 def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterations: int = 10,
@@ -155,7 +170,7 @@ def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterat
     verts = vertices(edges, vertex_ids)
     state = _vertex_state(verts, out, "rank").select("id", "out", "_s", "rank").persist()
     n = state.count()
-    previous = []
+    cached = [state]
     for i in range(1, iterations + 1):
         d = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
         sums = _contributions(state, links, "rank")
@@ -163,12 +178,7 @@ def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterat
                .select("id", "out", "_s",
                        (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))
                         + F.lit(DAMPING * d / n)).alias("rank")))
-        previous.append(state)
-        state = _advance(nxt, i, checkpoint_every, i == iterations)
-        if i % checkpoint_every == 0 or i == iterations:
-            for old in previous:
-                old.unpersist()
-            previous = []
+        state = _advance(nxt, i, checkpoint_every, i == iterations, cached)
     links.unpersist()
     return state.select("id", "rank")
 
@@ -190,11 +200,12 @@ def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
         raise ValueError("iterations must be >= 0")
     links, out = _link_table(weighted, block)
     links = _prepare_links(links)
+    out = out.persist()
     state = (scores.select("id", "score").join(out, "id", "left")
              .fillna({"out": 0.0, "_s": 1}).persist())
     if n is None:
         n = state.count()
-    previous = []
+    cached = [state]
     for i in range(1, iterations + 1):
         x = state.withColumn("_x", F.col("score") + F.lit(carry))
         units = x.where(F.col("out") == 0).agg(F.sum(truncate_decimals("_x"))).first()[0] or 0
@@ -203,20 +214,17 @@ def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
                .select("id", "out", "_s",
                        (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))).alias("score")))
         carry = units / 100000.0 * DAMPING / n
-        previous.append(state)
         if on_iteration is not None:
             written = on_iteration(i, nxt, carry)
             state = (written.select("id", "score").join(out, "id", "left")
                      .fillna({"out": 0.0, "_s": 1}).persist())
-            release = True
-        else:
-            state = _advance(nxt, i, checkpoint_every, i == iterations)
-            release = i % checkpoint_every == 0 or i == iterations
-        if release:
-            for old in previous:
+            for old in cached:
                 old.unpersist()
-            previous = []
+            cached = [state]
+        else:
+            state = _advance(nxt, i, checkpoint_every, i == iterations, cached)
     links.unpersist()
+    out.unpersist()
     return DeferredResult(state.select("id", "score"), carry)
 
 
