@@ -18,7 +18,7 @@ _VERTICES = """V AS (
   UNION SELECT followee_id FROM follows)"""
 
 
-def _exact_steps(links_cte: str, vertex_cte: str, iterations: int, final: str) -> str:
+def exact_pagerank_sql(links_cte: str, vertex_cte: str, iterations: int, final: str) -> str:
     """Unrolled exact PageRank: ``r<i>`` holds the ranks after ``i`` steps."""
     parts = [vertex_cte, links_cte,
              "O AS (SELECT src AS id, CAST(count(*) AS DOUBLE) AS out FROM L GROUP BY src)",
@@ -61,19 +61,19 @@ def _deferred_steps(vertex_cte: str, links_cte: str, iterations: int, carry: flo
 _DISTINCT_LINKS = "L AS (SELECT DISTINCT follower_id AS src, followee_id AS dst FROM follows)"
 
 #: Exact PageRank of the follow graph after 10 iterations.
-PAGERANK_EXACT_SQL = _exact_steps(_DISTINCT_LINKS, _VERTICES, 10,
+PAGERANK_EXACT_SQL = exact_pagerank_sql(_DISTINCT_LINKS, _VERTICES, 10,
                                   "SELECT id, rank FROM {last}")
 
 #: Sum of the exact ranks after 10 iterations, over all vertices.
-RANK_SUM_SQL = _exact_steps(_DISTINCT_LINKS, _VERTICES, 10,
+RANK_SUM_SQL = exact_pagerank_sql(_DISTINCT_LINKS, _VERTICES, 10,
                             "SELECT sum(rank) AS rank_sum, CAST(count(*) AS BIGINT) AS vertices FROM {last}")
 
 #: Exact ranks of the 100 lowest vertex ids.
-RANKS_FIRST_BY_ID_SQL = _exact_steps(_DISTINCT_LINKS, _VERTICES, 10,
+RANKS_FIRST_BY_ID_SQL = exact_pagerank_sql(_DISTINCT_LINKS, _VERTICES, 10,
                                      "SELECT id, rank FROM {last} ORDER BY id LIMIT 100")
 
 #: The 100 highest exact ranks with handles.
-PAGERANK_TOP_ACCOUNTS_SQL = _exact_steps(
+PAGERANK_TOP_ACCOUNTS_SQL = exact_pagerank_sql(
     _DISTINCT_LINKS, _VERTICES, 10,
     "SELECT CAST(t.position AS INTEGER) AS position, t.id, a.handle, t.rank FROM\n"
     "(SELECT id, rank, row_number() OVER (ORDER BY rank DESC, id) AS position FROM {last}) t\n"
@@ -96,7 +96,7 @@ def _chain_links(k: int) -> str:
 
 #: Exact PageRank of the accounts' chain graph (k = 3, 3 iterations) with a
 #: dummy sink 0 reported at 0.0: the 101 lowest ids.
-PAGERANK_CHAIN_EXACT_JOB_SQL = _exact_steps(
+PAGERANK_CHAIN_EXACT_JOB_SQL = exact_pagerank_sql(
     _chain_links(3), _CHAIN_POSITIONS + ",\nV AS (SELECT id FROM P)", 3,
     "SELECT id, rank FROM (SELECT id, rank FROM {last} UNION ALL SELECT 0, CAST(0.0 AS DOUBLE))"
     " ORDER BY id LIMIT 101")
