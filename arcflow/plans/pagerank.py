@@ -60,17 +60,19 @@ def pagerank_deferred(spark: SparkSession, data_dir: str, iterations: int = 10,
                       state_dir: str | None = None) -> DataFrame:
     """Deferred-mode PageRank of the follow log (repeats count).
 
-    The state of every iteration is written under ``state_dir`` as
-    ``iter=<i>/`` parquet with the carry in a ``carry`` column, so a stopped
-    run can resume from the last complete iteration.
+    Without ``state_dir`` the iteration states are cached and reliably
+    checkpointed every few iterations.  With it, the state of every iteration
+    is also written under ``state_dir`` as ``iter=<i>/`` parquet with the carry
+    in a ``carry`` column, so a stopped run can resume from the last complete
+    iteration.
     """
     edges, ids = _graph(spark, data_dir)
-    folder = state_dir or new_work_dir(spark, "pagerank-deferred")
-
-    def persist(i: int, state: DataFrame, carry: float) -> DataFrame:
-        (state.select("id", "score", F.lit(carry).alias("carry"))
-         .write.parquet(f"{folder}/iter={i}"))
-        return spark.read.parquet(f"{folder}/iter={i}")
+    persist = None
+    if state_dir is not None:
+        def persist(i: int, state: DataFrame, carry: float) -> DataFrame:
+            (state.select("id", "score", F.lit(carry).alias("carry"))
+             .write.parquet(f"{state_dir}/iter={i}"))
+            return spark.read.parquet(f"{state_dir}/iter={i}")
 
     result = pr.pagerank_deferred(edges, ids, iterations, on_iteration=persist)
     log.info("deferred PageRank final carry %r", result.carry)

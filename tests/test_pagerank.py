@@ -137,3 +137,19 @@ def test_dangling_mass_and_rank_sum(spark):
     total = pr.rank_sum(ranks).first()
     assert total["rank_sum"] == pytest.approx(9.0) and total["vertices"] == 9
     assert [r["id"] for r in pr.first_by_id(ranks, 4).collect()] == [1, 2, 3, 4]
+
+
+def test_deferred_job_writes_every_iteration_state(spark, data_root, tmp_dir):
+    from arcflow.plans.pagerank import pagerank_deferred
+
+    data_dir = f"{data_root}/sf0.001"
+    plain = _ranks(pagerank_deferred(spark, data_dir, 3), "score")
+    written = _ranks(pagerank_deferred(spark, data_dir, 3, state_dir=f"{tmp_dir}/state"), "score")
+    assert written.keys() == plain.keys()
+    assert all(abs(written[k] - plain[k]) < 1e-12 for k in plain)
+    for i in (1, 2, 3):
+        state = spark.read.parquet(f"{tmp_dir}/state/iter={i}")
+        assert state.columns == ["id", "score", "carry"]
+        assert state.count() == len(plain)
+    last = _ranks(spark.read.parquet(f"{tmp_dir}/state/iter=3"), "score")
+    assert all(abs(last[k] - plain[k]) < 1e-12 for k in plain)
