@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.operators.graph import weighted_edges
+from arcflow.operators.paths import STRATEGIES, replicable
 from arcflow.operators.skew import expand_weights, grid_join
 
 MODES = ("walks", "probe_walks", "paths", "probe_paths", "simple")
@@ -160,8 +161,48 @@ def closed_counts(counts: DataFrame, mode: str) -> DataFrame:
                          F.expr(f"{mode} div 3").cast("long").alias("triangles"))
 
 
-def triangle_count(edges: DataFrame, mode: str = "walks") -> DataFrame:
-    """One row ``(closed_paths, triangles)`` for ``mode``."""
+def _replicated_closed_paths(weighted: DataFrame, mode: str) -> DataFrame:
+    """One row ``(closed_paths)`` of ``mode`` by replicated lookups: each
+    weighted edge ``a -> b`` meets the broadcast successors of ``b`` and the
+    broadcast closing edge ``c -> a``; the mode picks the term."""
+    multiplicity = {"walks": (True, True), "probe_walks": (False, False),
+                    "paths": (True, False), "probe_paths": (False, False)}
+    keep2, keep3 = multiplicity[mode]
+    one = F.lit(1).cast("long")
+    first = weighted.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("n").alias("n1"))
+    second = weighted.select(F.col("src").alias("b2"), F.col("dst").alias("c"),
+                             (F.col("n") if keep2 else one).alias("n2"))
+    closing = weighted.select(F.col("src").alias("c3"), F.col("dst").alias("a3"),
+                              (F.col("n") if keep3 else one).alias("n3"))
+    wedges = first.join(F.broadcast(second), F.col("b") == F.col("b2"))
+    if mode in ("paths", "probe_paths"):
+        wedges = wedges.where(F.col("a") != F.col("c"))
+    closed = wedges.join(F.broadcast(closing),
+                         (F.col("c") == F.col("c3")) & (F.col("a") == F.col("a3")))
+    return closed.agg(F.coalesce(F.sum(F.col("n1") * F.col("n2") * F.col("n3")),
+                                 F.lit(0).cast("long")).cast("long").alias("closed_paths"))
+
+
+def triangle_count(edges: DataFrame, mode: str = "walks", strategy: str = "shuffle") -> DataFrame:
+    """One row ``(closed_paths, triangles)`` for ``mode``.
+
+    The default plan enumerates each undirected triangle once (see the
+    module notes).  ``strategy="broadcast"`` instead joins every edge with
+    replicated copies of the edge table, when
+    :func:`arcflow.operators.paths.replicable` proves it small enough in
+    edges and in walks; otherwise the default plan runs.  The result is the
+    same either way.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
+    if strategy == "broadcast" and mode != "simple":
+        weighted = weighted_edges(edges)
+        if replicable(weighted):
+            closed = _replicated_closed_paths(weighted, mode)
+            return closed.select("closed_paths",
+                                 F.expr("closed_paths div 3").cast("long").alias("triangles"))
     return closed_counts(triangle_counts(edges), mode)
 
 
