@@ -15,16 +15,24 @@ from arcflow.operators import graph as g
 from arcflow.operators import paths as p
 from arcflow.operators import triangles as t
 from arcflow.session import new_work_dir
-from arcflow.sinks.text import read_text_lines, write_paths, write_rows, write_scalar
+from arcflow.sinks.text import (
+    read_text_lines,
+    write_edges,
+    write_labeled,
+    write_paths,
+    write_rows,
+    write_scalar,
+)
 from arcflow.sources.dump import (
     Parsed,
     cap_text_ids,
     csv_fields,
     followee_tokens,
     multi_pair_edges,
+    read_edges,
     single_pair_edges,
 )
-from arcflow.sources.labeled import parse_labeled
+from arcflow.sources.labeled import parse_labeled, read_labeled
 from arcflow.sources.paths import read_paths
 from arcflow.sources.rank_state import parse_rank_state, read_rank_state
 from arcflow.sources.tables import follow_edges, follows, table
@@ -204,3 +212,19 @@ def rank_state_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | Non
 def labeled_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled answer lines parsed into id, label and five features."""
     return parse_labeled(table(spark, data_dir, "answer_lines")).rows
+
+
+def edges_text_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow rows written as ``follower,followee`` text and read back as text
+    edges, one per row with repeats kept."""
+    folder = work_dir or new_work_dir(spark, "edges-text")
+    write_edges(follow_edges(follows(spark, data_dir)), f"{folder}/edges")
+    return read_edges(spark, f"{folder}/edges").rows.select("src", "dst")
+
+
+def labeled_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Parsed labelled answers written back as ``id,label,f1 f2 ...`` lines
+    and parsed again unchanged."""
+    folder = work_dir or new_work_dir(spark, "labeled-text")
+    write_labeled(labeled_parse(spark, data_dir), f"{folder}/examples")
+    return read_labeled(spark, f"{folder}/examples").rows.select("id", "label", "features")

@@ -6,6 +6,7 @@ Each writer produces a folder of part files.  Line formats:
 * ``tuple``: ``(id,value)``
 * ``csv``:   ``id,value`` with no header and no quoting
 * rank state: ``page score link1 link2 ...``; a dangling page ends in a blank
+* edges: ``follower,followee``; labelled examples: ``id,label,f1 f2 ...``
 """
 
 from __future__ import annotations
@@ -69,6 +70,23 @@ def write_paths(paths: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def write_edges(edges: DataFrame, path: str, src: str = "src", dst: str = "dst") -> None:
+    """Write one ``follower,followee`` line per edge row, repeats kept."""
+    line = F.concat(F.col(src).cast("string"), F.lit(","), F.col(dst).cast("string"))
+    edges.select(line.alias("line")).write.mode("errorifexists").text(path)
+
+
+def write_labeled(examples: DataFrame, path: str) -> None:
+    """Write ``id,label,f1 f2 ...`` lines from ``(id, label, features)``.
+
+    Numbers use Java's shortest round-trip double format, so reading the
+    lines back gives the same label and features.
+    """
+    line = F.concat(F.col("id").cast("string"), F.lit(","), F.col("label").cast("string"),
+                    F.lit(","), F.array_join(F.transform("features", lambda x: x.cast("string")), " "))
+    examples.select(line.alias("line")).write.mode("errorifexists").text(path)
+
+
 def write_scalar(spark: SparkSession, values: dict[str, object], path: str) -> None:
     """Write named scalars as ``name<TAB>value`` lines in one file."""
     rows = [(k, str(v)) for k, v in values.items()]

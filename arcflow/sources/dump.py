@@ -47,6 +47,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
+def read_edges(spark: SparkSession, path: str, multi: bool = False) -> Parsed:
+    """Read exported edge files at ``path`` into text edges and a quarantine:
+    one pair per line, or with ``multi`` several blank-separated pairs."""
+    lines = read_lines(spark, path)
+    return multi_pair_edges(lines) if multi else single_pair_edges(lines)
+
+
 def csv_fields(lines: DataFrame, columns: int = 3) -> DataFrame:
     """Read lines as headerless CSV with string columns ``_c0 .. _c<n-1>``.
 

@@ -7,11 +7,11 @@ quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.functions.text import DECIMAL_NUMBER_PATTERN
-from arcflow.sources.dump import Parsed
+from arcflow.sources.dump import Parsed, read_lines
 
 #: A decimal integer example id.
 EXAMPLE_ID_PATTERN = r"^[+-]?[0-9]+$"
@@ -49,3 +49,9 @@ def parse_labeled(lines: DataFrame, num_features: int = 5,
                     F.transform("_feats", lambda x: x.cast("double")).alias("features")))
     quarantine = tagged.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
     return Parsed(rows, quarantine)
+
+
+def read_labeled(spark: SparkSession, path: str, num_features: int = 5,
+                 classes: tuple[int, ...] = (0, 1, 2)) -> Parsed:
+    """Read labelled-example text files at ``path`` with :func:`parse_labeled`."""
+    return parse_labeled(read_lines(spark, path), num_features, classes)

@@ -84,3 +84,27 @@ def test_paths_round_trip(spark, tmp_dir):
     paths = spark.createDataFrame([(1, 2, 3), (1, 2, 3), (4, 5, 6)], "src long, mid long, dst long")
     write_paths(paths, f"{tmp_dir}/paths")
     assert rows(read_paths(spark, f"{tmp_dir}/paths")) == [(1, 2, 3), (1, 2, 3), (4, 5, 6)]
+
+
+def test_edge_text_round_trip_keeps_repeats_and_text_ids(spark, tmp_dir):
+    from arcflow.sinks.text import write_edges
+    from arcflow.sources.dump import read_edges
+
+    edges = spark.createDataFrame([("1", "2"), ("1", "2"), ("0123", "22a"), ("7", "7")],
+                                  "src string, dst string")
+    write_edges(edges, f"{tmp_dir}/edges")
+    back = read_edges(spark, f"{tmp_dir}/edges")
+    assert rows(back.rows, "src", "dst") == rows(edges, "src", "dst")
+    assert back.quarantine.count() == 0
+
+
+def test_labeled_round_trip(spark, tmp_dir):
+    from arcflow.sinks.text import write_labeled
+    from arcflow.sources.labeled import read_labeled
+
+    parsed = parse_labeled(_lines(spark, ["485,2,-3 52 4 232 562", "1,0.0,1 2 3 4 5.5",
+                                          "7,1,1E-7 0.1 2.5e3 4 5", "7,1,1E-7 0.1 2.5e3 4 5"]))
+    write_labeled(parsed.rows, f"{tmp_dir}/examples")
+    back = read_labeled(spark, f"{tmp_dir}/examples")
+    assert rows(back.rows, "id", "label", "features") == rows(parsed.rows, "id", "label", "features")
+    assert back.quarantine.count() == 0
