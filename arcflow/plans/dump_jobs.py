@@ -16,6 +16,7 @@ from arcflow.operators import paths as p
 from arcflow.operators import triangles as t
 from arcflow.session import new_work_dir
 from arcflow.sinks.text import (
+    read_rows,
     read_text_lines,
     write_edges,
     write_labeled,
@@ -72,6 +73,15 @@ def dump_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_pair_edges(_lines(spark, data_dir)).quarantine
 
 
+def _write_and_read_counts(spark: SparkSession, counts: DataFrame, path: str,
+                           style: str) -> DataFrame:
+    """Write ``(id, followers)`` in ``style`` and return the rows read back
+    from the written files, so the count is computed once."""
+    write_rows(counts, path, "id", "followers", style=style)
+    back = read_rows(spark, path, "id", "followers", style)
+    return back.select("id", F.col("followers").cast("long").alias("followers"))
+
+
 def follower_count_tsv_job(spark: SparkSession, data_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Followers per followee over all pair tokens of the dump, written as
@@ -80,8 +90,7 @@ def follower_count_tsv_job(spark: SparkSession, data_dir: str,
     parsed = followee_tokens(_lines(spark, data_dir), multi=True)
     _quarantine(parsed, folder)
     counts = parsed.rows.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
-    write_rows(counts, f"{folder}/counts", "id", "followers", style="tsv")
-    return counts
+    return _write_and_read_counts(spark, counts, f"{folder}/counts", "tsv")
 
 
 def follower_count_tuple_job(spark: SparkSession, data_dir: str,
@@ -92,8 +101,7 @@ def follower_count_tuple_job(spark: SparkSession, data_dir: str,
     parsed = followee_tokens(_lines(spark, data_dir), multi=False)
     _quarantine(parsed, folder)
     counts = parsed.rows.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
-    write_rows(counts, f"{folder}/counts", "id", "followers", style="tuple")
-    return counts
+    return _write_and_read_counts(spark, counts, f"{folder}/counts", "tuple")
 
 
 def _sink(spark: SparkSession, data_dir: str, style: str, work_dir: str | None) -> DataFrame:

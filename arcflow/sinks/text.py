@@ -111,3 +111,21 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a written text folder back as one ``line`` per row."""
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+#: Line shape of each style, splitting at the last separator (the value is a
+#: number, the key may contain the separator).
+_ROW_PATTERNS = {"tsv": r"^(.*)\t([^\t]*)$", "tuple": r"^\((.*),([^,]*)\)$",
+                 "csv": r"^(.*),([^,]*)$"}
+
+
+def read_rows(spark: SparkSession, path: str, key: str, value: str,
+              style: str = "tsv") -> DataFrame:
+    """Read lines written by :func:`write_rows` back as text ``key`` and
+    ``value`` columns."""
+    if style not in STYLES:
+        raise ValueError(f"style must be one of {STYLES}")
+    pattern = _ROW_PATTERNS[style]
+    lines = read_text_lines(spark, path)
+    return lines.select(F.regexp_extract("line", pattern, 1).alias(key),
+                        F.regexp_extract("line", pattern, 2).alias(value))

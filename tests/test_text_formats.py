@@ -1,3 +1,5 @@
+import pytest
+
 from arcflow.sinks.text import read_text_lines, write_paths, write_rank_state, write_rows
 from arcflow.sources.dump import csv_fields, followee_tokens, multi_pair_edges, single_pair_edges
 from arcflow.sources.labeled import parse_labeled
@@ -108,3 +110,14 @@ def test_labeled_round_trip(spark, tmp_dir):
     back = read_labeled(spark, f"{tmp_dir}/examples")
     assert rows(back.rows, "id", "label", "features") == rows(parsed.rows, "id", "label", "features")
     assert back.quarantine.count() == 0
+
+
+@pytest.mark.parametrize("style", ["tsv", "tuple", "csv"])
+def test_written_rows_read_back(spark, tmp_dir, style):
+    from arcflow.sinks.text import read_rows
+
+    counts = spark.createDataFrame([("a,b", 2), ("x\ty", 1), ("(z)", 3), ("22a", 10)],
+                                   "id string, n long")
+    write_rows(counts, f"{tmp_dir}/{style}", "id", "n", style)
+    back = read_rows(spark, f"{tmp_dir}/{style}", "id", "n", style)
+    assert rows(back, "id", "n") == [(k, str(v)) for k, v in rows(counts, "id", "n")]
