@@ -150,6 +150,22 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     return terms.agg(*[F.coalesce(F.sum(m), zero).cast("long").alias(m) for m in MODES])
 
 
+def triangles_per_vertex(edges: DataFrame) -> DataFrame:
+    """``(id, triangles)``: the number of directed 3-cycles among distinct
+    pairs (self-loops and repeats ignored) that pass through each vertex,
+    for vertices on at least one.
+
+    Each undirected triangle is found once and credits its cycles (zero, one
+    or both orientations) to its three corners, so no cycle is listed three
+    times and a hub costs no more than its triangles.
+    """
+    tri = undirected_triangles(edges)
+    cycles = (_e("n_uv") * _e("n_vw") * _e("n_wu") + _e("n_uw") * _e("n_wv") * _e("n_vu"))
+    corners = tri.select(cycles.alias("k"), F.explode(F.array("u", "v", "w")).alias("id"))
+    return (corners.where(F.col("k") > 0).groupBy("id")
+            .agg(F.sum("k").cast("long").alias("triangles")))
+
+
 def closed_counts(counts: DataFrame, mode: str) -> DataFrame:
     """``(closed_paths, triangles)`` of one mode from :func:`triangle_counts`."""
     if mode not in MODES:

@@ -173,3 +173,18 @@ def test_broadcast_strategy_falls_back_past_its_bounds(spark, monkeypatch):
     assert p.two_hop_walks(e, strategy="broadcast").count() == p.two_hop_walks(e).count()
     with pytest.raises(ValueError):
         t.triangle_count(e, "walks", strategy="replicated")
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_triangles_per_vertex_against_brute_force(spark, seed, monkeypatch):
+    monkeypatch.setattr(skew, "DEFAULT_BLOCK", 3)
+    pairs = _random_graph(seed) + [(2, 2), (5, 6), (5, 6)]
+    simple = {(a, b) for a, b in pairs if a != b}
+    verts = sorted({v for e in pairs for v in e})
+    want = Counter()
+    for a, b, c in itertools.product(verts, repeat=3):
+        if (a, b) in simple and (b, c) in simple and (c, a) in simple:
+            want[a] += 1
+    got = {r["id"]: r["triangles"] for r in t.triangles_per_vertex(edges_df(spark, pairs)).collect()}
+    assert got == dict(want)
+    assert sum(got.values()) == 3 * t.triangle_counts(edges_df(spark, pairs)).first()["simple"]
