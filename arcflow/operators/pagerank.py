@@ -183,6 +183,46 @@ def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterat
     return state.select("id", "rank")
 
 
+def pagerank_converged(edges: DataFrame, vertex_ids: DataFrame | None = None,
+                       tolerance: float = 1e-4, max_iterations: int = 100,
+                       block: int = LINK_BLOCK, checkpoint_every: int = 4) -> tuple[DataFrame, int]:
+    """Exact-mode iterations until no rank changes by ``tolerance`` or more.
+
+    Returns ``(id, rank)`` and the number of iterations run (at most
+    ``max_iterations``).  One aggregate over each new, cached state gives
+    both the largest change and the dangling mass of the next step.
+    """
+    if tolerance <= 0 or max_iterations < 0:
+        raise ValueError("tolerance must be > 0 and max_iterations >= 0")
+    links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
+    links = _prepare_links(links)
+    verts = vertices(edges, vertex_ids)
+    state = _vertex_state(verts, out, "rank").select("id", "out", "_s", "rank").persist()
+    n = state.count()
+    cached = [state]
+    d = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    i = 0
+    while n and i < max_iterations:
+        i += 1
+        sums = _contributions(state, links, "rank")
+        rank = (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))
+                + F.lit(DAMPING * d / n))
+        nxt = (state.join(sums, "id", "left")
+               .select("id", "out", "_s", rank.alias("rank"),
+                       F.abs(rank - F.col("rank")).alias("_delta")))
+        state = _advance(nxt, i, checkpoint_every, False, cached)
+        check = state.agg(F.max("_delta"),
+                          F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(0.0))).first()
+        d = check[1] or 0.0
+        if check[0] is None or check[0] < tolerance:
+            break
+    result = state.select("id", "rank").checkpoint(eager=True)
+    for old in cached:
+        old.unpersist()
+    links.unpersist()
+    return result, i
+
+
 def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
                         carry: float = 0.0, n: int | None = None, block: int = LINK_BLOCK,
                         on_iteration: Callable[[int, DataFrame, float], DataFrame] | None = None,

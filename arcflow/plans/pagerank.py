@@ -56,6 +56,15 @@ def pagerank_exact(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     return pr.pagerank_exact(edges, ids, iterations)
 
 
+def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e-4,
+                       max_iterations: int = 100) -> DataFrame:
+    """Exact PageRank of the follow graph run until no rank moves by
+    ``tolerance`` or more, with the number of iterations it took."""
+    edges, ids = _graph(spark, data_dir)
+    ranks, iterations = pr.pagerank_converged(edges, ids, tolerance, max_iterations)
+    return ranks.withColumn("iterations", F.lit(iterations))
+
+
 def pagerank_deferred(spark: SparkSession, data_dir: str, iterations: int = 10,
                       state_dir: str | None = None) -> DataFrame:
     """Deferred-mode PageRank of the follow log (repeats count).

@@ -153,3 +153,23 @@ def test_deferred_job_writes_every_iteration_state(spark, data_root, tmp_dir):
         assert state.count() == len(plain)
     last = _ranks(spark.read.parquet(f"{tmp_dir}/state/iter=3"), "score")
     assert all(abs(last[k] - plain[k]) < 1e-12 for k in plain)
+
+
+def test_converged_run_stops_at_the_first_step_under_tolerance(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 4), (5, 1), (1, 2)]
+    edges = edges_df(spark, pairs)
+    ids = spark.createDataFrame([(1,), (6,)], "id long")
+    ranks, steps = pr.pagerank_converged(edges, ids, tolerance=1e-6, max_iterations=200)
+    assert 1 < steps < 200
+    got = _ranks(ranks)
+    same = _ranks(pr.pagerank_exact(edges, ids, steps))
+    before = _ranks(pr.pagerank_exact(edges, ids, steps - 1))
+    assert got.keys() == same.keys() == set(range(1, 7))
+    assert all(abs(got[k] - same[k]) < 1e-12 for k in got)
+    assert max(abs(got[k] - before[k]) for k in got) < 1e-6
+    earlier = _ranks(pr.pagerank_exact(edges, ids, steps - 2))
+    assert max(abs(before[k] - earlier[k]) for k in got) >= 1e-6
+    capped, n = pr.pagerank_converged(edges, ids, tolerance=1e-12, max_iterations=3)
+    assert n == 3
+    three = _ranks(pr.pagerank_exact(edges, ids, 3))
+    assert all(abs(r - three[k]) < 1e-12 for k, r in _ranks(capped).items())
