@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arcflow.llm import decontamination, language, quality, tokens, toxicity, url_rules
+from arcflow.llm import decontamination, language, quality, similar_texts, tokens, toxicity, url_rules
 from arcflow.sources.tables import table
 
 #: Verdicts that are known for parts of the web; mined rules decide on the rest.
@@ -74,3 +74,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return (tokens.decode_tokens(encoded, vocabulary)
             .select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 in 100 of their four-word shingles."""
+    return similar_texts.find_similar(_documents(spark, data_dir), percent=85, size=4)
