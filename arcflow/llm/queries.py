@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arcflow.llm import decontamination, language, quality, similar_texts, tokens, toxicity, url_rules
+from arcflow.llm import decontamination, language, quality, similar_texts, tokens, toxicity, url_rules, vectors
 from arcflow.sources.tables import table
 
 #: Verdicts that are known for parts of the web; mined rules decide on the rest.
@@ -79,3 +79,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 in 100 of their four-word shingles."""
     return similar_texts.find_similar(_documents(spark, data_dir), percent=85, size=4)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vectors.find_close(table(spark, data_dir, "embeddings"), least=0.9)
