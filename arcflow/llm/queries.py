@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arcflow.llm import decontamination, language, quality, similar_texts, tokens, toxicity, url_rules, vectors
+from arcflow.llm import decontamination, language, passages, quality, similar_texts, tokens, toxicity, url_rules, vectors
 from arcflow.sources.tables import table
 
 #: Verdicts that are known for parts of the web; mined rules decide on the rest.
@@ -84,3 +84,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return vectors.find_close(table(spark, data_dir, "embeddings"), least=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat one in an earlier document."""
+    return passages.find_repeated_passages(_documents(spark, data_dir))
