@@ -168,7 +168,7 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     pairs = written(pairs, "passage-pairs")
     roles = (pairs.select(F.col("doc_id").alias("id"), "doc_id", "low", "windows")
              .unionAll(pairs.select(F.col("low").alias("id"), "doc_id", "low", F.lit(None).cast(pairs.schema["windows"].dataType))))
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(roles, "id")
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(roles.hint("merge"), "id")
     own = F.col("id") == F.col("doc_id")
     both = texts.groupBy("doc_id", "low").agg(
         F.max(F.when(own, F.col("text"))).alias("text"), F.max(F.when(~own, F.col("text"))).alias("source"),
@@ -200,7 +200,7 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         (done, span) -> struct(greatest(done.at, span.end) as at,
             concat(done.kept, substring(text, cast(done.at + 1 as int), cast(greatest(span.start - done.at, 0) as int))) as kept),
         done -> concat(done.kept, substring(text, cast(done.at + 1 as int))))""")
-    joined = documents.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("__spans__").isNull(), F.col("text")).otherwise(text))
+    joined = documents.join(spans.hint("merge"), "doc_id", "left").withColumn("text", F.when(F.col("__spans__").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("__spans__").isNull(), F.col("n_chars")).otherwise(
             F.length("text").cast(documents.schema["n_chars"].dataType)))

@@ -137,7 +137,7 @@ def _compare(documents: DataFrame, near: DataFrame, percent: int, size: int) ->
     tiles = (near.join(blocks, "component").select("node", "component", own.alias("own"), other.alias("other"))
              .select(F.col("node").alias("doc_id"), "own",
                      F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("tile")))
-    placed = documents.where("text is not null").select("doc_id", "text").join(tiles, "doc_id")
+    placed = documents.where("text is not null").select("doc_id", "text").join(tiles.hint("merge"), "doc_id")
 
     def handle(table: pa.Table) -> list[tuple]:
         ids = table.column("doc_id").to_pylist()

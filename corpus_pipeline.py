@@ -25,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
     groups = similar_texts.find_similar(docs, percent=80, size=5)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
