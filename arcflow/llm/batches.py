@@ -10,6 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 
+#: Rows that are worked on together; smaller pieces than Spark's batches keep a task's memory low.
+ROWS = 1000
+
+
 def append_columns(frame: DataFrame, text_column: str, keep: list[str] | None, added: str,
                    prepare: Callable[[], Callable[[list[bytes | None]], list]]) -> DataFrame:
     """``frame`` with columns computed from the UTF-8 bytes of ``text_column``.
@@ -35,7 +39,7 @@ def append_columns(frame: DataFrame, text_column: str, keep: list[str] | None, a
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             new = compute(batch.column(text_at).cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i) for i in range(width)]

@@ -69,9 +69,8 @@ def default_vocabulary() -> tokens.Vocabulary:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = tokens.encode_texts(_documents(spark, data_dir), vocabulary, keep=["doc_id"])
-    return (tokens.decode_tokens(encoded, vocabulary)
+    encoded = tokens.encode_texts(_documents(spark, data_dir), default_vocabulary(), keep=["doc_id"], decoded=True)
+    return (encoded
             .select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
 

@@ -27,9 +27,9 @@ from arcflow.llm.batches import append_columns
 #: Pre-tokens above this many bytes are merged on their own.
 LONG = 64
 #: Pre-tokens whose ids a task remembers; when full, the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Characters of text that are split and merged together.
-TOGETHER = 4_000_000
+TOGETHER = 3_000_000
 #: Tokens up to this many bytes are decoded by one table lookup for all.
 NARROW = 16
 NO_RANK = np.iinfo(np.int32).max
@@ -267,20 +267,25 @@ class Decoder:
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text",
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text as packed little-endian unsigned
-    32-bit integers, and ``n_tokens``.  Null and empty texts have no tokens."""
+    32-bit integers, and ``n_tokens``.  Null and empty texts have no tokens.
+
+    With ``decoded``, also add the bytes that the ids decode to, in the same pass.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def prepare():
-        encoder = Encoder(shared.value)
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
 
         def compute(texts):
             packed = encoder.encode([(t or b"").decode() for t in texts])
-            return [pa.array(packed, type=pa.binary()), [len(p) // 4 for p in packed]]
+            columns = [pa.array(packed, type=pa.binary()), [len(p) // 4 for p in packed]]
+            return columns + [pa.array(map(decoder.decode, packed), type=pa.binary())] * decoded
         return compute
 
-    return append_columns(documents, text_column, keep, "token_ids binary, n_tokens long", prepare)
+    return append_columns(documents, text_column, keep,
+                          "token_ids binary, n_tokens long" + ", decoded binary" * decoded, prepare)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None) -> DataFrame:

@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    vocabulary = default_vocabulary()
-    decoded = tokens.decode_tokens(tokens.encode_texts(docs, vocabulary, keep=["doc_id", "text"]), vocabulary)
+    decoded = tokens.encode_texts(docs, default_vocabulary(), keep=["doc_id", "text"], decoded=True)
     return decoded.select("doc_id", "n_tokens", "token_ids",
                           (F.coalesce("text", F.lit("")).cast("binary") == F.col("decoded")).alias("round_trip"))
 
