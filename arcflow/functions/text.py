@@ -18,7 +18,7 @@ BLANK_LINE_PATTERN = r"^[ \t\r\n\u000B\f]*$"
 
 #: A plain decimal number: optional sign, ASCII digits, optional fraction and
 #: exponent.  NaN, Infinity, hex and a bare "." are not numbers here.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

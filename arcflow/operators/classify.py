@@ -7,6 +7,7 @@ tree is Spark ML's distributed ``DecisionTreeClassifier``.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.ml import PipelineModel
@@ -23,6 +24,10 @@ ANSWER_FEATURES = ["answerer_reputation", "word_count", "question_answer_count",
                    "question_score", "asker_reputation"]
 
 
+#: Training rows per partition.
+TREE_ROWS = 100_000
+
+
 def answer_examples(answer_stats: DataFrame, labelled: bool = True) -> DataFrame:
     """``(answer_id, label, <features>)`` from answer statistics.
 
@@ -64,11 +69,22 @@ def fit_tree(train: DataFrame, features: list[str] | str, label: str = "label",
     tree = DecisionTreeClassifier(labelCol="_label", featuresCol="_features",
                                   predictionCol="_prediction", maxDepth=max_depth,
                                   maxBins=max_bins, impurity=impurity, seed=seed)
-    data = _label_with_classes(_assemble(train, features), label, num_classes)
+    data = _label_with_classes(_assemble(_in_fixed_order(train, features, label), features), label, num_classes)
     model = tree.fit(data)
     return PipelineModel(stages=[model])
 
 
+def _in_fixed_order(train: DataFrame, features: list[str] | str, label: str) -> DataFrame:
+    """The training columns, dealt out and sorted by their values.
+
+    Split points are chosen on a sample of rows that follows the order of rows
+    and partitions; with a fixed order the same rows always give the same tree.
+    """
+    columns = [label, *([features] if isinstance(features, str) else features)]
+    partitions = max(1, math.ceil(train.count() / TREE_ROWS))
+    return train.select(*columns).repartition(partitions, *columns).sortWithinPartitions(*columns)
+
+
 def _assemble(df: DataFrame, features: list[str] | str) -> DataFrame:
     if isinstance(features, str):
         return df.withColumn("_features", array_to_vector(F.col(features)))
@@ -101,7 +117,7 @@ def error_rate(predictions: DataFrame, label: str = "label",
 def describe_tree(model: PipelineModel, feature_names: list[str]) -> dict:
     """Size, depth and the learned rules with feature names filled in."""
     tree = tree_of(model)
-    text = tree.toDebugString
+    text = tree.toDebugString.partition("\n")[2]  # the first line names this very fit
 
     def name(m: re.Match) -> str:
         i = int(m.group(1))

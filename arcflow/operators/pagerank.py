@@ -136,6 +136,12 @@ def _prepare_links(links: DataFrame) -> DataFrame:
     return links.repartition(_partitions(links), "src", "_salt").persist()
 
 
+def _by_id(state: DataFrame) -> DataFrame:
+    """Persist what stays the same for each vertex, partitioned by ``id``, so that
+    an iteration shuffles only the new sums."""
+    return state.repartition(_partitions(state), "id").persist()
+
+
 def _advance(state: DataFrame, step: int, every: int, last: bool,
              cached: list[DataFrame]) -> DataFrame:
     """Materialize the new state and return the table to continue from.
@@ -167,33 +173,34 @@ def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterat
         raise ValueError("iterations must be >= 0")
     links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
     links = _prepare_links(links)
-    verts = vertices(edges, vertex_ids)
-    state = _vertex_state(verts, out, "rank").select("id", "out", "_s", "rank").persist()
-    n = state.count()
-    cached = [state]
-    for i in range(1, iterations + 1):
+    fixed = _by_id(_vertex_state(vertices(edges, vertex_ids), out, "rank"))
+    state, n, cached = fixed, fixed.count(), []
+    for i in range(1, iterations + 1 if n else 1):
         d = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
         sums = _contributions(state, links, "rank")
-        nxt = (state.join(sums, "id", "left")
+        nxt = (fixed.join(sums, "id", "left")
                .select("id", "out", "_s",
                        (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))
                         + F.lit(DAMPING * d / n)).alias("rank")))
         state = _advance(nxt, i, checkpoint_every, i == iterations, cached)
     links.unpersist()
+    if iterations and n:
+        fixed.unpersist()
     return state.select("id", "rank")
 
 
 def pagerank_converged(edges: DataFrame, vertex_ids: DataFrame | None = None,
-                       tolerance: float = 1e-4, max_iterations: int = 100,
+                       tolerance: float = 1e-4, max_iterations: int | None = None,
                        block: int = LINK_BLOCK, checkpoint_every: int = 4) -> tuple[DataFrame, int]:
     """Exact-mode iterations until no rank changes by ``tolerance`` or more.
 
-    Returns ``(id, rank)`` and the number of iterations run (at most
-    ``max_iterations``).  One aggregate over each new, cached state gives
+    Returns ``(id, rank)`` and the number of iterations run.  If
+    ``max_iterations`` is given and passes without convergence, an error is
+    raised, so ranks that still move are never returned.  One aggregate over each new, cached state gives
     both the largest change and the dangling mass of the next step.
     """
-    if tolerance <= 0 or max_iterations < 0:
-        raise ValueError("tolerance must be > 0 and max_iterations >= 0")
+    if tolerance <= 0:
+        raise ValueError("tolerance must be > 0")
     links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
     links = _prepare_links(links)
     verts = vertices(edges, vertex_ids)
@@ -202,7 +209,9 @@ def pagerank_converged(edges: DataFrame, vertex_ids: DataFrame | None = None,
     cached = [state]
     d = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
     i = 0
-    while n and i < max_iterations:
+    while n:
+        if i == max_iterations:
+            raise RuntimeError(f"ranks still move by {tolerance} or more after {i} iterations")
         i += 1
         sums = _contributions(state, links, "rank")
         rank = (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))
@@ -240,31 +249,27 @@ def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
         raise ValueError("iterations must be >= 0")
     links, out = _link_table(weighted, block)
     links = _prepare_links(links)
-    out = out.persist()
-    state = (scores.select("id", "score").join(out, "id", "left")
-             .fillna({"out": 0.0, "_s": 1}).persist())
+    fixed = _by_id(scores.select("id", "score").join(out, "id", "left").fillna({"out": 0.0, "_s": 1}))
     if n is None:
-        n = state.count()
-    cached = [state]
-    for i in range(1, iterations + 1):
+        n = fixed.count()
+    state, cached = fixed, []
+    for i in range(1, iterations + 1 if n else 1):
         x = state.withColumn("_x", F.col("score") + F.lit(carry))
         units = x.where(F.col("out") == 0).agg(F.sum(truncate_decimals("_x"))).first()[0] or 0
         sums = _contributions(x, links, "_x")
-        nxt = (state.join(sums, "id", "left")
+        nxt = (fixed.join(sums, "id", "left")
                .select("id", "out", "_s",
                        (F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0))).alias("score")))
         carry = units / 100000.0 * DAMPING / n
         if on_iteration is not None:
             written = on_iteration(i, nxt, carry)
-            state = (written.select("id", "score").join(out, "id", "left")
-                     .fillna({"out": 0.0, "_s": 1}).persist())
+            state = (fixed.select("id", "out", "_s").join(written.select("id", "score"), "id").persist())
             for old in cached:
                 old.unpersist()
             cached = [state]
         else:
             state = _advance(nxt, i, checkpoint_every, i == iterations, cached)
     links.unpersist()
-    out.unpersist()
     return DeferredResult(state.select("id", "score"), carry)
 
 

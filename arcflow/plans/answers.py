@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arcflow.operators import classify as c
 from arcflow.session import new_work_dir
-from arcflow.sinks.text import write_scalar
+from arcflow.sinks.text import write_scalar, write_small_text
 from arcflow.sources.labeled import parse_labeled
 from arcflow.sources.tables import table
 
@@ -102,7 +102,7 @@ def answer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_quality_tree_job(spark: SparkSession, data_dir: str,
                             work_dir: str | None = None) -> DataFrame:
     """From raw labelled lines: parse (quarantining bad lines), split,
-    train, predict, write ``(label,prediction)`` lines, log a preview, the
+    train, predict, write ``(label,prediction)`` lines, write a preview, the
     error rate and the rules, and save the model."""
     folder = work_dir or new_work_dir(spark, "answer-tree-job")
     parsed = parse_labeled(table(spark, data_dir, "answer_lines"))
@@ -114,8 +114,8 @@ def answer_quality_tree_job(spark: SparkSession, data_dir: str,
     (pred.select(F.concat(F.lit("("), F.col("label").cast("string"), F.lit(","),
                           F.col("prediction").cast("string"), F.lit(")")).alias("line"))
      .write.text(f"{folder}/predictions"))
-    for row in pred.orderBy("id").limit(15).collect():
-        log.info("prediction %s", row)
+    write_small_text(spark, f"{folder}/preview.txt",
+                     "".join(f"{row.id}\t{row.label}\t{row.prediction}\n" for row in pred.orderBy("id").limit(15).collect()))
     err = c.error_rate(pred).first()
     info = c.describe_tree(model, [f"f{i + 1}" for i in range(5)])
     write_scalar(spark, {"test_rows": err["test_rows"], "misclassified": err["misclassified"],

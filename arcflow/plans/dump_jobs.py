@@ -48,6 +48,12 @@ def _quarantine(parsed: Parsed, folder: str) -> None:
     parsed.quarantine.write.parquet(f"{folder}/quarantine")
 
 
+def _usable(parsed: Parsed, name: str) -> DataFrame:
+    """The parsed rows, after the unusable ones are written to a quarantine table."""
+    _quarantine(parsed, new_work_dir(parsed.rows.sparkSession, name))
+    return parsed.rows
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines as headerless CSV string columns ``_c0 .. _c2``."""
     return csv_fields(_lines(spark, data_dir).select("line_id", "line"))
@@ -60,12 +66,12 @@ def csv_preview_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 
 def edges_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text edge per usable one-pair line."""
-    return single_pair_edges(_lines(spark, data_dir)).rows
+    return _usable(single_pair_edges(_lines(spark, data_dir)), "edges-from-dump")
 
 
 def edges_from_dump_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text edge per usable pair token, with its position in the line."""
-    return multi_pair_edges(_lines(spark, data_dir)).rows
+    return _usable(multi_pair_edges(_lines(spark, data_dir)), "edges-from-dump-multi")
 
 
 def dump_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +107,11 @@ def follower_count_tuple_job(spark: SparkSession, data_dir: str,
     parsed = followee_tokens(_lines(spark, data_dir), multi=False)
     _quarantine(parsed, folder)
     counts = parsed.rows.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
-    return _write_and_read_counts(spark, counts, f"{folder}/counts", "tuple")
+    counts = counts.select("id", F.col("followers").cast("long").alias("followers"))
+    counts.write.parquet(f"{folder}/table")  # ids are exact text, which lines cannot always give back
+    counts = spark.read.parquet(f"{folder}/table")
+    write_rows(counts, f"{folder}/counts", "id", "followers", style="tuple")
+    return counts
 
 
 def _sink(spark: SparkSession, data_dir: str, style: str, work_dir: str | None) -> DataFrame:
@@ -140,10 +150,9 @@ def two_hop_count_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Number of length-two walks of the dump graph, from degrees; the total
     is also written as one text line."""
     folder = work_dir or new_work_dir(spark, "two-hop-count")
-    total = p.two_hop_count(_dump_edges(spark, data_dir, folder))
-    value = total.first()[0]
+    value = p.two_hop_count(_dump_edges(spark, data_dir, folder)).first()[0]
     write_scalar(spark, {"two_hop_paths": value}, f"{folder}/total")
-    return total
+    return spark.createDataFrame([(value,)], "two_hop_paths long")
 
 
 def two_hop_listing_job(spark: SparkSession, data_dir: str, max_id: int | None = None,
@@ -206,7 +215,7 @@ def triangle_count_walks_capped_job(spark: SparkSession, data_dir: str, max_id:
 
 def rank_state_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rank-state lines parsed into page, score and ordered links."""
-    return parse_rank_state(table(spark, data_dir, "rank_state_lines")).rows
+    return _usable(parse_rank_state(table(spark, data_dir, "rank_state_lines")), "rank-state-parse")
 
 
 def rank_state_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -219,7 +228,7 @@ def rank_state_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def labeled_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled answer lines parsed into id, label and five features."""
-    return parse_labeled(table(spark, data_dir, "answer_lines")).rows
+    return _usable(parse_labeled(table(spark, data_dir, "answer_lines")), "labeled-parse")
 
 
 def edges_text_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

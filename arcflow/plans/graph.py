@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.operators import graph as g
+from arcflow.session import new_work_dir
 from arcflow.sources.tables import account_ids, accounts, follow_edges, follows
 
 
@@ -95,13 +96,19 @@ def top_followed_accounts(spark: SparkSession, data_dir: str, k: int = 100) -> D
     counts = g.distinct_follower_count(_edges(spark, data_dir))
     best = g.top_k(counts, k, [F.col("followers").desc(), F.col("id").asc()])
     handles = accounts(spark, data_dir).select(F.col("account_id").alias("id"), "handle")
-    return (F.broadcast(best).join(handles, "id", "left")
-            .select("position", "id", "handle", "followers"))
+    named = handles.join(F.broadcast(best.select("id")), "id")
+    return best.join(named, "id", "left").select("position", "id", "handle", "followers")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def follows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per follow action: redelivered copies dropped."""
-    return follows(spark, data_dir).dropDuplicates(["follow_id"])
+    """One row per follow action, redelivered copies dropped; written as a table and read back."""
+    return _stored(follows(spark, data_dir).dropDuplicates(["follow_id"]), "follows-dedup")
 
 
 def follows_unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +122,6 @@ def follows_unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = (F.when(F.col("_kf").isNull() & F.col("_ke").isNull(), F.lit("both"))
                .when(F.col("_kf").isNull(), F.lit("follower"))
                .when(F.col("_ke").isNull(), F.lit("followee")))
-    return (checked.withColumn("missing", missing).where(F.col("missing").isNotNull())
-            .select("follow_id", "follower_id", "followee_id", "missing"))
+    rejected = (checked.withColumn("missing", missing).where(F.col("missing").isNotNull())
+                .select("follow_id", "follower_id", "followee_id", "missing"))
+    return _stored(rejected, "follows-quarantine")

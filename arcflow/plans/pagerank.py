@@ -7,13 +7,14 @@ isolated accounts and deleted accounts that are still followed take part.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.operators import pagerank as pr
 from arcflow.operators.chains import chain_edges
-from arcflow.operators.graph import top_k
+from arcflow.operators.graph import top_k, weighted_edges
 from arcflow.session import new_work_dir
 from arcflow.sinks.text import write_rank_state, write_small_text
 from arcflow.sources.rank_state import read_rank_state, require_one_line_per_page
@@ -57,7 +58,7 @@ def pagerank_exact(spark: SparkSession, data_dir: str, iterations: int = 10) ->
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e-4,
-                       max_iterations: int = 100) -> DataFrame:
+                       max_iterations: int | None = None) -> DataFrame:
     """Exact PageRank of the follow graph run until no rank moves by
     ``tolerance`` or more, with the number of iterations it took."""
     edges, ids = _graph(spark, data_dir)
@@ -65,27 +66,59 @@ def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e
     return ranks.withColumn("iterations", F.lit(iterations))
 
 
+def _run_stored(spark: SparkSession, data_dir: str, iterations: int, folder: str) -> DataFrame:
+    """Deferred iterations up to ``iterations`` in all, each stored in ``folder``.
+
+    Iteration ``i`` is ``iter=<i>`` with the scores and the carry.  Spark marks a
+    folder as complete when all of it is written; the run goes on from the last
+    such iteration and replaces an unfinished one.
+    """
+    edges, ids = _graph(spark, data_dir)
+
+    def store(i: int, state: DataFrame, carry: float) -> DataFrame:
+        i += done
+        state.select("id", "score", F.lit(carry).alias("carry")).write.mode("overwrite").parquet(f"{folder}/iter={i}")
+        return spark.read.parquet(f"{folder}/iter={i}")
+
+    done = last_complete(spark, folder)
+    if done:
+        stored = spark.read.parquet(f"{folder}/iter={done}")
+        first = stored.first()
+        result = pr.deferred_iterations(weighted_edges(edges), stored.select("id", "score"), max(iterations - done, 0),
+                                        first["carry"] if first else 0.0, on_iteration=store)
+    else:
+        result = pr.pagerank_deferred(edges, ids, iterations, on_iteration=store)
+    write_small_text(spark, f"{folder}/carry-{uuid.uuid4().hex[:8]}.txt", f"{result.carry!r}\n")
+    return result.scores
+
+
+def last_complete(spark: SparkSession, folder: str) -> int:
+    """The highest iteration stored completely in ``folder``, 0 if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(path(f"{folder}/iter=*/_SUCCESS")) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("iter=")) for f in found), default=0)
+
+
 def pagerank_deferred(spark: SparkSession, data_dir: str, iterations: int = 10,
                       state_dir: str | None = None) -> DataFrame:
     """Deferred-mode PageRank of the follow log (repeats count).
 
-    Without ``state_dir`` the iteration states are cached and reliably
-    checkpointed every few iterations.  With it, the state of every iteration
-    is also written under ``state_dir`` as ``iter=<i>/`` parquet with the carry
-    in a ``carry`` column, so a stopped run can resume from the last complete
-    iteration.
+    The state of every iteration and the final carry are stored in
+    ``state_dir``, by default a new work folder.  A run that finds complete
+    iterations there goes on from the last one.
     """
-    edges, ids = _graph(spark, data_dir)
-    persist = None
-    if state_dir is not None:
-        def persist(i: int, state: DataFrame, carry: float) -> DataFrame:
-            (state.select("id", "score", F.lit(carry).alias("carry"))
-             .write.parquet(f"{state_dir}/iter={i}"))
-            return spark.read.parquet(f"{state_dir}/iter={i}")
-
-    result = pr.pagerank_deferred(edges, ids, iterations, on_iteration=persist)
-    log.info("deferred PageRank final carry %r", result.carry)
-    return result.scores
+    return _run_stored(spark, data_dir, iterations, state_dir or new_work_dir(spark, "pagerank-deferred"))
+
+
+def pagerank_restart_job(spark: SparkSession, data_dir: str, stop_after: int = 2, iterations: int = 5,
+                         state_dir: str | None = None) -> DataFrame:
+    """Deferred PageRank that stops after ``stop_after`` iterations and is taken up
+    again from its stored state, up to ``iterations`` in all; the scores equal
+    those of an unbroken run."""
+    folder = state_dir or new_work_dir(spark, "pagerank-restart")
+    _run_stored(spark, data_dir, stop_after, folder)
+    return _run_stored(spark, data_dir, iterations, folder)
 
 
 def rank_sum(spark: SparkSession, data_dir: str, iterations: int = 10,
@@ -105,8 +138,8 @@ def pagerank_top_accounts(spark: SparkSession, data_dir: str, k: int = 100) -> D
     ranks = pagerank_exact(spark, data_dir)
     best = top_k(ranks, k, [F.col("rank").desc(), F.col("id").asc()])
     handles = accounts(spark, data_dir).select(F.col("account_id").alias("id"), "handle")
-    return (F.broadcast(best).join(handles, "id", "left")
-            .select("position", "id", "handle", "rank"))
+    named = handles.join(F.broadcast(best.select("id")), "id")
+    return best.join(named, "id", "left").select("position", "id", "handle", "rank")
 
 
 def chain_graph(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -125,7 +158,7 @@ def pagerank_chain_exact_job(spark: SparkSession, data_dir: str, k: int = 3,
 
     Links into the sink make the chain ends dangling; the sink itself is not
     ranked and reports 0.0.  Returns the ``report`` lowest ids (sink
-    included) with their ranks and logs their sum.
+    included) with their ranks and writes their sum to a report file.
     """
     ids = account_ids(accounts(spark, data_dir))
     edges = chain_edges(ids, k)
@@ -133,7 +166,7 @@ def pagerank_chain_exact_job(spark: SparkSession, data_dir: str, k: int = 3,
     sink = spark.createDataFrame([(0, 0.0)], "id long, rank double")
     first = pr.first_by_id(ranks.unionByName(sink), report)
     total = first.agg(F.sum("rank")).first()[0]
-    log.info("sum of the %d reported ranks: %r", report, total)
+    write_small_text(spark, f"{new_work_dir(spark, 'pagerank-chain-exact')}/rank-sum.txt", f"{total!r}\n")
     return first
 
 
@@ -188,12 +221,13 @@ def pagerank_deferred_job(spark: SparkSession, data_dir: str, k: int = 2, iterat
 def pagerank_resume_job(spark: SparkSession, data_dir: str, iterations: int = 5,
                         carry: float = 0.0, work_dir: str | None = None) -> DataFrame:
     """Resume deferred PageRank from stored rank-state lines."""
-    state = parse_rank_state(table(spark, data_dir, "rank_state_lines")).rows
-    state = state.select("id", "score", "links")
+    folder = work_dir or new_work_dir(spark, "pagerank-resume")
+    parsed = parse_rank_state(table(spark, data_dir, "rank_state_lines"))
+    parsed.quarantine.write.parquet(f"{folder}/quarantine")
+    state = parsed.rows.select("id", "score", "links")
     require_one_line_per_page(state)
     if iterations == 0:
         return state
-    folder = work_dir or new_work_dir(spark, "pagerank-resume")
     result = run_deferred_state(spark, state, folder, iterations, carry)
     log.info("deferred PageRank final carry %r", result.carry)
     return result.scores

@@ -25,7 +25,7 @@ from arcflow.functions.text import (
 )
 
 #: An id that can be read as a decimal integer for an id cap.
-INTEGER_ID_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 class Parsed(NamedTuple):

@@ -14,7 +14,7 @@ from arcflow.functions.text import DECIMAL_NUMBER_PATTERN
 from arcflow.sources.dump import Parsed, read_lines
 
 #: A decimal integer example id.
-EXAMPLE_ID_PATTERN = r"^[+-]?[0-9]+$"
+EXAMPLE_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_labeled(lines: DataFrame, num_features: int = 5,

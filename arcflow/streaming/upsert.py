@@ -80,7 +80,8 @@ def upsert_stream(stream: DataFrame, checkpoint: str, table_dir: str) -> Streami
         merged = merge_pairs(current, batch_pairs(batch))
         merged.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    return (stream.writeStream.option("checkpointLocation", checkpoint)
+    actions = stream.dropDuplicates(["follow_id"])  # also across batches
+    return (actions.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(merge).trigger(availableNow=True).start())
 
 

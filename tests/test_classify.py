@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcflow.operators import classify as c
-from conftest import rows
+from arcflow_rows import rows
 
 FEATURES = ["f0", "f1", "f2", "f3", "f4"]
 
@@ -69,3 +69,10 @@ def test_array_features_column(spark):
     model = c.fit_tree(df, "features")
     pred = c.predict(model, df, "features")
     assert pred.where(F.col("label") != F.col("prediction")).count() == 0
+
+
+def test_the_tree_does_not_depend_on_partitions(spark):
+    data = spark.range(12000).selectExpr("id", "hash(id) % 1000 / 7.0 as a", "hash(id, 1) % 1000 / 3.0 as b") \
+        .selectExpr("*", "cast(pmod(cast(a * 3 + b as int) + id % 5, 3) as int) as label")
+    rules = {c.describe_tree(c.fit_tree(data.repartition(n), ["a", "b"]), ["a", "b"])["rules"] for n in (1, 4, 16)}
+    assert len(rules) == 1

@@ -3,7 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from arcflow.operators import graph as g
-from conftest import edges_df, rows
+from arcflow_rows import edges_df, rows
 
 # The 13-edge follower sample: src follows dst.
 SAMPLE = [("1", "11"), ("1", "22"), ("1", "33"), ("2", "22"), ("4", "33"), ("5", "33"),

@@ -6,7 +6,8 @@ from arcflow.operators.chains import chain_edges, ordinal_positions
 from arcflow.plans.pagerank import run_deferred_state
 from arcflow.sinks.text import write_rank_state
 from arcflow.sources.rank_state import parse_rank_state, read_rank_state
-from conftest import edges_df, rows
+from arcflow.plans import pagerank as jobs
+from arcflow_rows import edges_df, rows
 
 
 def _chain(spark, k):
@@ -169,7 +170,23 @@ def test_converged_run_stops_at_the_first_step_under_tolerance(spark):
     assert max(abs(got[k] - before[k]) for k in got) < 1e-6
     earlier = _ranks(pr.pagerank_exact(edges, ids, steps - 2))
     assert max(abs(before[k] - earlier[k]) for k in got) >= 1e-6
-    capped, n = pr.pagerank_converged(edges, ids, tolerance=1e-12, max_iterations=3)
-    assert n == 3
-    three = _ranks(pr.pagerank_exact(edges, ids, 3))
-    assert all(abs(r - three[k]) < 1e-12 for k, r in _ranks(capped).items())
+    with pytest.raises(RuntimeError):
+        pr.pagerank_converged(edges, ids, tolerance=1e-12, max_iterations=3)
+
+
+def test_a_stopped_run_is_finished_from_its_stored_state(spark, tmp_dir):
+    spark.createDataFrame([(1, 2, 1), (3, 4, 2)], "follower_id long, followee_id long, follow_id long").write.parquet(f"{tmp_dir}/follows.parquet")
+    spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "account_id long").write.parquet(f"{tmp_dir}/accounts.parquet")
+    state = f"{tmp_dir}/state"
+    jobs.pagerank_deferred(spark, tmp_dir, 2, state)
+    # An unfinished iteration, made up for the test: rows without the mark of a complete write.
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{state}/iter=3")
+    assert jobs.last_complete(spark, state) == 2
+    got = {r["id"]: round(r["score"], 10) for r in jobs.pagerank_deferred(spark, tmp_dir, 5, state).collect()}
+    assert got == {1: 0.15, 2: 0.7547582125, 3: 0.15, 4: 0.7547582125}
+
+
+def test_an_empty_graph_has_no_ranks(spark):
+    edges = edges_df(spark, [])
+    assert pr.pagerank_exact(edges, iterations=2).count() == 0
+    assert pr.pagerank_deferred(edges, iterations=2).scores.count() == 0

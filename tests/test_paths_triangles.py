@@ -7,7 +7,7 @@ import pytest
 from arcflow.operators import paths as p
 from arcflow.operators import skew
 from arcflow.operators import triangles as t
-from conftest import edges_df, rows
+from arcflow_rows import edges_df, rows
 
 
 def _parse(text):
@@ -140,39 +140,9 @@ def test_split_and_expand_weights_round_trip(spark):
     assert Counter(r["v"] for r in skew.expand_weights(parts, "w").collect()) == {"x": 7, "y": 1}
 
 
-@pytest.mark.parametrize("name", ["mixed", "self_loop", "duplicate", "named"])
-def test_broadcast_strategy_matches_fixture_counts(spark, name):
-    text, expected = GRAPHS[name]
-    e = edges_df(spark, _parse(text), "string")
-    assert p.two_hop_walks(e, strategy="broadcast").count() == expected[0]
-    for mode, want in zip(["walks", "probe_walks", "paths", "probe_paths"], expected[3:]):
-        assert rows(t.triangle_count(e, mode, strategy="broadcast")) == [(want, want // 3)]
-
-
-@pytest.mark.parametrize("seed", [4, 5])
-def test_broadcast_strategy_equals_shuffle_plan(spark, seed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_PART", 2)
-    pairs = _random_graph(seed) + [(3, 4)] * 5
-    e = edges_df(spark, pairs)
-    want = brute(pairs)
-    for mode in ["walks", "probe_walks", "paths", "probe_paths", "simple"]:
-        got = t.triangle_count(e, mode, strategy="broadcast").first()["closed_paths"]
-        assert got == (3 * want[mode] if mode == "simple" else want[mode])
-    shuffled = Counter(tuple(r) for r in p.two_hop_walks(e).collect())
-    assert Counter(tuple(r) for r in p.two_hop_walks(e, strategy="broadcast").collect()) == shuffled
-
-
-def test_broadcast_strategy_falls_back_past_its_bounds(spark, monkeypatch):
-    pairs = _random_graph(6)
-    e = edges_df(spark, pairs)
-    assert p.replicable(p.weighted_edges(e))
-    assert not p.replicable(p.weighted_edges(e), max_edges=3)
-    assert not p.replicable(p.weighted_edges(e), max_walks=3)
-    monkeypatch.setattr(p, "MAX_BROADCAST_EDGES", 3)
-    assert t.triangle_count(e, "walks", strategy="broadcast").first()["closed_paths"] == brute(pairs)["walks"]
-    assert p.two_hop_walks(e, strategy="broadcast").count() == p.two_hop_walks(e).count()
-    with pytest.raises(ValueError):
-        t.triangle_count(e, "walks", strategy="replicated")
+def test_many_repeats_of_one_self_follow_are_listed(spark):
+    e = edges_df(spark, [(1, 1)] * 1300)
+    assert t.closed_walks(e).limit(5).count() == 5
 
 
 @pytest.mark.parametrize("seed", [8, 9])

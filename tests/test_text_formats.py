@@ -5,7 +5,7 @@ from arcflow.sources.dump import csv_fields, followee_tokens, multi_pair_edges,
 from arcflow.sources.labeled import parse_labeled
 from arcflow.sources.paths import read_paths
 from arcflow.sources.rank_state import parse_rank_state, read_rank_state
-from conftest import rows
+from arcflow_rows import rows
 
 
 def _lines(spark, texts):
