@@ -29,7 +29,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     """About ``per_class`` labelled texts of each class (0 and 1), in order of a hash of the id.
 
     The choice is made on the narrow label table, so the text column is read for
-    the chosen rows only.  Texts above ``longest`` characters are not learned from.
+    the chosen rows only.  Those are few by construction, so they are broadcast and no text is shuffled.
+    Texts above ``longest`` characters are not learned from.
     """
     labels = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
@@ -39,5 +40,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
         share = F.when(F.col("label") == value, min(1.0, per_class / count)).otherwise(share)
     chosen = labels.where(unit < share)
     rows = (documents.select("doc_id", "text").where(F.length("text") <= longest)
-            .join(chosen, "doc_id").select("doc_id", "text", "label").collect())
+            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").collect())
     return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]
