@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from arcflow.llm.groups import written
 from arcflow.llm.shingles import mix, shingles, words
@@ -159,9 +159,8 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     character offsets in the text of ``doc_id``; ``first_doc_id`` is a smaller id.
     Documents without such a passage, null and short texts give no rows.
     """
-    windows = written(windows_of(documents), "compact-windows")
-    shared = windows.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    pairs = (windows.join(shared.select("value", "low"), "value").where("doc_id > low")
+    low = F.min("doc_id").over(Window.partitionBy("value"))
+    pairs = (windows_of(documents).withColumn("low", low).where("doc_id > low")
              .groupBy("doc_id", "low")
              .agg(F.collect_list(F.struct(F.col("value").bitwiseAND(HASHES - 1).cast("int").alias("k"), "first", "last")).alias("windows"))
              .where(F.size(F.array_distinct("windows.k")) >= AGREE))
