@@ -8,8 +8,6 @@ depth 5 with 32 bins over the five features as continuous values.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from arcflow.sinks.text import write_scalar, write_small_text
 from arcflow.sources.labeled import parse_labeled
 from arcflow.sources.tables import table
 
-log = logging.getLogger(__name__)
-
 FEATURES = c.ANSWER_FEATURES
 
 
