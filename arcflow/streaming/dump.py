@@ -15,13 +15,9 @@ from pyspark.sql.types import StructType
 from arcflow.sources.dump import multi_pair_edges
 
 
-def read_line_stream(spark: SparkSession, landing: str, schema: StructType,
-                     max_files_per_trigger: int = 4) -> DataFrame:
-    """Stream the parquet line files of ``landing``."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing))
+def read_line_stream(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+    """Stream the parquet line files of ``landing``, all new ones in one micro-batch."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
 
 
 def dump_edges_stream(lines: DataFrame, checkpoint: str, edges_dir: str,

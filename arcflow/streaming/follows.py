@@ -1,86 +1,116 @@
-"""Structured Streaming versions of the follow-log counting jobs.
+"""Tables kept current while the follow log arrives as a stream.
 
 The follow log arrives as parquet files in a landing folder.  Each job is a
 streaming query with a checkpoint folder: restarting it with the same
-checkpoint resumes after the last committed micro-batch, so no row is lost or
-counted twice.
-
-Output tables are written by ``foreachBatch`` into ``batch_id=<n>``
-sub-folders.  A replayed micro-batch overwrites its own folder with the same
-rows, which makes the sink idempotent; readers take, per key, the row of the
-highest batch.
-
-Redelivered rows (same ``follow_id``) are removed with streaming
-deduplication on ``follow_id``.  No watermark is set because late rows must
-still count; the deduplication state therefore keeps one key per action and
-lives in the state store (use the RocksDB provider for large logs).
+checkpoint resumes after the last committed micro-batch, and a batch that runs
+again rewrites what it wrote, so no action is lost or counted twice.
+
+Redelivered rows (same ``follow_id``) are removed with streaming deduplication.
+No watermark is set because late rows must still count; the state therefore
+keeps one key per action (use the RocksDB state store for large logs).  What a
+batch adds is summed up within the batch and merged into a bucketed table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from arcflow.streaming.merged import MergedTable
+
+FOLLOWER_COUNTS = MergedTable("id bigint, followers bigint", ("id",), {"followers": F.sum})
+DEGREES = MergedTable("id bigint, in_degree bigint, out_degree bigint", ("id",),
+                      {"in_degree": F.sum, "out_degree": F.sum})
+#: One row per follower-followee pair.
+PAIRS = MergedTable("src bigint, dst bigint, first_followed_at timestamp, last_followed_at timestamp, "
+                    "actions bigint, last_ingested_at timestamp", ("src", "dst"),
+                    {"first_followed_at": F.min, "last_followed_at": F.max, "actions": F.sum,
+                     "last_ingested_at": F.max})
+MONTHLY_FOLLOWS = MergedTable("id bigint, month date, new_follows bigint", ("id", "month"), {"new_follows": F.sum})
+
+#: An action is late if it arrives more than so many microseconds after it happened.
+LATE_AFTER = 7 * 24 * 3600 * 1_000_000
+
 
 def read_follow_stream(spark: SparkSession, landing: str, schema: StructType,
-                       max_files_per_trigger: int = 500) -> DataFrame:
-    """Stream the parquet files of ``landing`` (recursively)."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing))
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the parquet files of ``landing`` (recursively), all new ones in one
+    micro-batch unless a number is given."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
 
+def _each_action_once(stream: DataFrame, columns: list[str], checkpoint: str,
+                      write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    actions = stream.select("follow_id", *columns).dropDuplicates(["follow_id"])
+    return (actions.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
 
-def _versioned_sink(table_dir: str):
+
+def follower_counts_stream(stream: DataFrame, checkpoint: str, folder: str) -> StreamingQuery:
+    """Start the follower counts: actions per followee, in :data:`FOLLOWER_COUNTS`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-    return write
+        counts = batch.groupBy(F.col("followee_id").alias("id")).agg(F.count("*").alias("followers"))
+        FOLLOWER_COUNTS.merge(counts, folder, batch_id)
 
+    return _each_action_once(stream, ["followee_id"], checkpoint, write)
 
-def latest_rows(spark: SparkSession, table_dir: str, key: list[str]) -> DataFrame:
-    """Current table of a versioned sink: per key, the row of the highest
-    ``batch_id``."""
-    df = spark.read.parquet(table_dir)
-    values = [c for c in df.columns if c not in key and c != "batch_id"]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+def degrees_stream(stream: DataFrame, checkpoint: str, folder: str) -> StreamingQuery:
+    """Start the degrees: actions to and from each account, in :data:`DEGREES`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ends = batch.select(F.inline(F.array(
+            F.struct(F.col("follower_id").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+            F.struct(F.col("followee_id").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")))))
+        sums = ends.groupBy("id").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
+        DEGREES.merge(sums, folder, batch_id)
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"streaming query failed: {err}")
+    return _each_action_once(stream, ["follower_id", "followee_id"], checkpoint, write)
 
 
-def follower_counts_stream(stream: DataFrame, checkpoint: str, table_dir: str) -> StreamingQuery:
-    """Start the follower-count query: actions per followee, each
-    ``follow_id`` once, written in update mode."""
-    actions = stream.select("follow_id", "followee_id").dropDuplicates(["follow_id"])
-    counts = actions.groupBy(F.col("followee_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("followers"))
-    return (counts.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_versioned_sink(table_dir))
-            .trigger(availableNow=True).start())
-
-
-def degrees_stream(stream: DataFrame, checkpoint: str, table_dir: str) -> StreamingQuery:
-    """Start the degree query: in- and out-degree over distinct actions."""
-    actions = stream.select("follow_id", "follower_id", "followee_id").dropDuplicates(["follow_id"])
-    ends = actions.select(F.inline(F.array(
-        F.struct(F.col("follower_id").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
-        F.struct(F.col("followee_id").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")))))
-    deg = ends.groupBy("id").agg(F.sum("i").cast("long").alias("in_degree"),
-                                 F.sum("o").cast("long").alias("out_degree"))
-    return (deg.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_versioned_sink(table_dir))
-            .trigger(availableNow=True).start())
+def pairs_stream(stream: DataFrame, checkpoint: str, folder: str) -> StreamingQuery:
+    """Start the pair table: time range and actions of each follower-followee pair, in :data:`PAIRS`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pairs = (batch.groupBy(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
+                 .agg(F.min("followed_at").alias("first_followed_at"), F.max("followed_at").alias("last_followed_at"),
+                      F.count("*").alias("actions"), F.max("ingested_at").alias("last_ingested_at")))
+        PAIRS.merge(pairs, folder, batch_id)
+
+    return _each_action_once(stream, ["follower_id", "followee_id", "followed_at", "ingested_at"], checkpoint, write)
+
+
+def monthly_follows_stream(stream: DataFrame, checkpoint: str, folder: str) -> StreamingQuery:
+    """Start the monthly counts of new follows, in :data:`MONTHLY_FOLLOWS` under ``folder/counts``.
+
+    Actions without a time and those that arrive more than a week late are not
+    counted; they go to ``folder/undated`` and ``folder/late``, each once.
+    """
+    happened = F.unix_micros("followed_at")
+    late = F.coalesce(F.unix_micros("ingested_at") - happened > LATE_AFTER, F.lit(False))
+    day = F.date_from_unix_date(F.floor(happened / 86_400_000_000).cast("int"))  # in UTC, whatever the session's zone
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        dated = batch.where("followed_at is not null")
+        for name, aside in (("undated", batch.where("followed_at is null")), ("late", dated.where(late))):
+            aside.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
+        counts = (dated.where(~late).groupBy(F.col("followee_id").alias("id"), F.trunc(day, "month").alias("month"))
+                  .agg(F.count("*").alias("new_follows")))
+        MONTHLY_FOLLOWS.merge(counts, f"{folder}/counts", batch_id)
+        batch.unpersist()
+
+    return _each_action_once(stream, ["follower_id", "followee_id", "followed_at", "ingested_at"], checkpoint, write)
 
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its error."""
-    _run(query)
+    query.awaitTermination()
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")
