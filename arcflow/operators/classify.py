@@ -114,6 +114,26 @@ def error_rate(predictions: DataFrame, label: str = "label",
                       F.try_divide(F.col("m").cast("double"), F.col("test_rows")).alias("error_rate"))
 
 
+def cross_validate(train: DataFrame, features: list[str], depths: list[int], folds: int,
+                   label: str = "label") -> list[tuple[int, int, float | None]]:
+    """``(depth, rows, error rate)`` for each of ``depths``.
+
+    Rows are predicted by a tree trained on the other folds, by their ``fold``
+    from 0 on.  Folds without rows, or without others to learn from, are left out.
+    """
+    held = {row["fold"] for row in train.select("fold").distinct().collect()}
+    results = []
+    for depth in depths:
+        rows = wrong = 0
+        for fold in range(folds):
+            if fold in held and len(held) > 1:
+                model = fit_tree(train.where(F.col("fold") != fold), features, label, max_depth=depth)
+                result = error_rate(predict(model, train.where(F.col("fold") == fold), features), label).first()
+                rows, wrong = rows + result["test_rows"], wrong + result["misclassified"]
+        results.append((depth, rows, wrong / rows if rows else None))
+    return results
+
+
 def describe_tree(model: PipelineModel, feature_names: list[str]) -> dict:
     """Size, depth and the learned rules with feature names filled in."""
     tree = tree_of(model)

@@ -80,7 +80,7 @@ def _triangles_of_pairs(pairs: DataFrame) -> DataFrame:
     wedges = grid_join(left, "u", ["v"], right, "u2", ["w"], condition=v_first).select("u", "v", "w")
     closing = o.select(F.col("u").alias("v"), F.col("x").alias("w"),
                        F.col("n_ux").alias("n_vw"), F.col("n_xu").alias("n_wv"))
-    tri = wedges.join(closing.hint("shuffle_hash"), ["v", "w"])
+    tri = wedges.join(closing, ["v", "w"])
     uv = o.select(F.col("u"), F.col("x").alias("v"), F.col("n_ux").alias("n_uv"),
                   F.col("n_xu").alias("n_vu"))
     uw = o.select(F.col("u"), F.col("x").alias("w"), F.col("n_ux").alias("n_uw"),

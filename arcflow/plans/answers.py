@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcflow.functions.hashing import md5_bucket
 from arcflow.operators import classify as c
+from arcflow.operators.history import author_history
 from arcflow.session import new_work_dir
 from arcflow.sinks.text import write_scalar, write_small_text
 from arcflow.sources.labeled import parse_labeled
-from arcflow.sources.tables import table
+from arcflow.sources.tables import follows, table
 
 FEATURES = c.ANSWER_FEATURES
 
@@ -119,3 +121,31 @@ def answer_quality_tree_job(spark: SparkSession, data_dir: str,
     write_scalar(spark, {"rules": info["rules"].replace("\n", " | ")}, f"{folder}/rules")
     c.save_tree(model, f"{folder}/model")
     return pred
+
+
+def answer_author_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer with its author's followers, follows and earlier answers at that time."""
+    answers = table(spark, data_dir, "answer_stats").select("answer_id", "answerer_id", "posted_at")
+    return author_history(answers.dropDuplicates(["answer_id"]), follows(spark, data_dir))
+
+
+def answer_tree_tuning_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Error rates of trees of several depths, and the test error of the best one.
+
+    Each depth is judged on the training examples by five-fold cross-validation;
+    the tree of the best depth is trained on all of them and saved to a folder.
+    """
+    examples = _split(spark, data_dir).withColumn("fold", md5_bucket("answer_id", buckets=5)).persist()
+    train, test = examples.where("is_train"), examples.where("not is_train")
+    tuned = c.cross_validate(train, FEATURES, depths=[1, 3, 5, 7, 9], folds=5)
+    if all(rate is None for _, _, rate in tuned):  # nothing to learn from
+        best, test_error = None, None
+    else:
+        best = min((rate, depth) for depth, _, rate in tuned if rate is not None)[1]
+        model = c.fit_tree(train, FEATURES, max_depth=best)
+        c.save_tree(model, model_dir or new_work_dir(spark, "tuned-answer-tree"))
+        test_error = c.error_rate(c.predict(model, test, FEATURES)).first()["error_rate"]
+    examples.unpersist()
+    return spark.createDataFrame(
+        [(depth, rows, rate, depth == best, test_error if depth == best else None) for depth, rows, rate in tuned],
+        "max_depth int, validated bigint, error_rate double, chosen boolean, test_error double")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.operators import graph as g
+from arcflow.operators import social
 from arcflow.session import new_work_dir
 from arcflow.sources.tables import account_ids, accounts, follow_edges, follows
 
@@ -125,3 +126,18 @@ def follows_unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = (checked.withColumn("missing", missing).where(F.col("missing").isNotNull())
                 .select("follow_id", "follower_id", "followee_id", "missing"))
     return _stored(rejected, "follows-quarantine")
+
+
+def who_to_follow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten accounts that each account may want to follow next."""
+    return social.recommend_follows(_edges(spark, data_dir), account_ids(accounts(spark, data_dir)))
+
+
+def follow_communities_job(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """Communities of accounts that follow each other, with their sizes."""
+    return social.communities(_edges(spark, data_dir), rounds)
+
+
+def degrees_of_separation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of accounts are connected within one to ten follow steps."""
+    return social.pairs_within(_edges(spark, data_dir))
