@@ -7,6 +7,8 @@ benchmark passages go, and the rest is encoded to token ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from arcflow.llm import decontamination, passages, quality, similar_texts, tokens
@@ -15,11 +17,20 @@ from arcflow.llm.queries import default_vocabulary, held_out
 from arcflow.sources.tables import table
 
 
+def _keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents that meet ``condition`` on the columns that ``judge`` adds.
+
+    Other columns pass by under names that none of the added ones can have.
+    """
+    plain = docs.toDF(*[c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)])
+    return judge(plain).where(condition).select(*plain.columns).toDF(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = table(spark, data_dir, "labels").where(~held_out(5, 0))
-    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
-    return scored.where("predicted = 1").select(*docs.columns)
+    model = quality.fit_quality(docs, labels)
+    return _keep_where(docs, lambda plain: quality.score_quality(plain, model), "predicted = 1")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = decontamination.find_contamination(docs, table(spark, data_dir, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    benchmark = table(spark, data_dir, "benchmark")
+    return _keep_where(docs, lambda plain: decontamination.find_contamination(plain, benchmark), "n_hit = 0")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
