@@ -1,2 +1,2 @@
-"""Structured Streaming jobs: follower counts, degrees, dump parsing and the
-pair-table upsert, each resumable from its checkpoint folder."""
+"""Structured Streaming jobs: follower counts, degrees, monthly follows, dump parsing
+and the pair table, each resumable from its checkpoint folder."""
