@@ -23,6 +23,8 @@ from arcflow.llm.shingles import mix, shingles, words
 PASSAGE, SHINGLE, SIMILARITY = 50, 5, 0.8
 #: Hash functions, and how many must agree on a stretch.
 HASHES, AGREE = 4, 2
+#: Window values with this many rows are frequent; at most so many are treated as such.
+FREQUENT_ROWS, FREQUENT_VALUES = 10_000, 10_000
 #: Shingles of texts that are treated together.
 TOGETHER = 250_000
 
@@ -152,6 +154,24 @@ def shared_passages(text: bytes, source: bytes, windows: list[tuple[int, int, in
     return found
 
 
+def with_first_document(windows: DataFrame) -> DataFrame:
+    """``windows`` with ``low``, the smallest ``doc_id`` that has the same ``value``.
+
+    A passage that a large share of all documents holds makes values with very many
+    rows.  A sketch over all rows finds those; their smallest ids come from partial
+    sums and are broadcast, so that their rows never meet in one task.
+    """
+    sketch = F.expr(f"approx_top_k(value, {FREQUENT_VALUES}, {10 * FREQUENT_VALUES})")
+    frequent = [(r["item"],) for r in windows.agg(sketch).first()[0] or () if r["count"] >= FREQUENT_ROWS]
+    if not frequent:
+        return windows.withColumn("low", F.min("doc_id").over(Window.partitionBy("value")))
+    values = windows.sparkSession.createDataFrame(frequent, "value long")
+    lows = windows.join(F.broadcast(values), "value").groupBy("value").agg(F.min("doc_id").alias("known"))
+    apart = F.when(F.col("known").isNotNull(), F.col("doc_id"))
+    low = F.min("doc_id").over(Window.partitionBy("value", apart))
+    return windows.join(F.broadcast(lows), "value", "left").withColumn("low", F.coalesce("known", low)).drop("known")
+
+
 def find_repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, nearly or exactly.
 
@@ -159,8 +179,7 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     character offsets in the text of ``doc_id``; ``first_doc_id`` is a smaller id.
     Documents without such a passage, null and short texts give no rows.
     """
-    low = F.min("doc_id").over(Window.partitionBy("value"))
-    pairs = (windows_of(documents).withColumn("low", low).where("doc_id > low")
+    pairs = (with_first_document(windows_of(documents)).where("doc_id > low")
              .groupBy("doc_id", "low")
              .agg(F.collect_list(F.struct(F.col("value").bitwiseAND(HASHES - 1).cast("int").alias("k"), "first", "last")).alias("windows"))
              .where(F.size(F.array_distinct("windows.k")) >= AGREE))

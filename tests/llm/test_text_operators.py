@@ -193,3 +193,17 @@ def test_classifiers_on_held_out_rows(spark, data_root):
     assert [r["lang_pred"] for r in language.identify_language(odd, model).collect()] == ["und"] * 3
     for scored in (quality.score_quality(odd, None), toxicity.score_toxicity(odd, None)):
         assert all(0 <= r["score"] <= 1 for r in scored.collect())
+
+
+def test_frequent_windows_get_the_same_first_document(spark, monkeypatch):
+    draw = random.Random(12)
+    rows = [(draw.choice([1, 1, 1, draw.randrange(50)]), draw.randrange(900), i, i + 1) for i in range(3000)]
+    windows = spark.createDataFrame(rows, "value long, doc_id long, first int, last int")
+    lowest = {}
+    for value, doc_id, *_ in rows:
+        lowest[value] = min(doc_id, lowest.get(value, doc_id))
+    expected = sorted((*row, lowest[row[0]]) for row in rows)
+    for least in (5000, 100, 1):
+        monkeypatch.setattr(passages, "FREQUENT_ROWS", least)
+        assert sorted(map(tuple, passages.with_first_document(windows).collect())) == expected
+    assert passages.with_first_document(windows.where("value < 0")).count() == 0
