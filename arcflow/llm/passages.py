@@ -162,11 +162,10 @@ def with_first_document(windows: DataFrame) -> DataFrame:
     sums and are broadcast, so that their rows never meet in one task.
     """
     sketch = F.expr(f"approx_top_k(value, {FREQUENT_VALUES}, {10 * FREQUENT_VALUES})")
-    frequent = [(r["item"],) for r in windows.agg(sketch).first()[0] or () if r["count"] >= FREQUENT_ROWS]
+    frequent = [r["item"] for r in windows.agg(sketch).first()[0] or () if r["count"] >= FREQUENT_ROWS]
     if not frequent:
         return windows.withColumn("low", F.min("doc_id").over(Window.partitionBy("value")))
-    values = windows.sparkSession.createDataFrame(frequent, "value long")
-    lows = windows.join(F.broadcast(values), "value").groupBy("value").agg(F.min("doc_id").alias("known"))
+    lows = windows.where(F.col("value").isin(frequent)).groupBy("value").agg(F.min("doc_id").alias("known"))
     apart = F.when(F.col("known").isNotNull(), F.col("doc_id"))
     low = F.min("doc_id").over(Window.partitionBy("value", apart))
     return windows.join(F.broadcast(lows), "value", "left").withColumn("low", F.coalesce("known", low)).drop("known")
