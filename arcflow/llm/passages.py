@@ -1,11 +1,10 @@
-"""Passages that repeat across documents, found by compact windows.
-
-Under a hash function, the shingles of a text form a Cartesian tree: the smallest
-value is the root, and each node spans the stretch in which it is the smallest.
-All passages that have the same min-hash in a text are thus described by one
-compact window, and a text of n words has about 2n/t windows that hold a passage
-of t words.  Documents whose windows share a value are candidates; where windows
-of enough hash functions overlap, the passages are compared word for word.
+"""Passages that repeat across documents, found by the runs of words they share.
+
+Two passages that are similar enough have a run of consecutive words in common, of a
+length that follows from the least similarity.  Each text is marked at runs picked by
+their hash alone, so densely that every such run holds a mark that both texts have.
+A document is compared word for word around each mark with the earliest document that
+has it.
 """
 
 from __future__ import annotations
@@ -21,8 +20,10 @@ from arcflow.llm.shingles import mix, shingles, words
 
 #: Words of the shortest passage, words per shingle, and the least similarity.
 PASSAGE, SHINGLE, SIMILARITY = 50, 5, 0.8
-#: Hash functions, and how many must agree on a stretch.
-HASHES, AGREE = 4, 2
+#: Words of a mark, and the successive runs of so many words of which one is a mark.  Of the
+#: 46 shingles of a passage, 41 must be shared.  That leaves room for one gap, so 21 in a row
+#: are shared at least: 25 words, which hold 11 runs of 15.
+MARK, AMONG = 15, 11
 #: Window values with this many rows are frequent; at most so many are treated as such.
 FREQUENT_ROWS, FREQUENT_VALUES = 10_000, 10_000
 #: Shingles of texts that are treated together.
@@ -65,92 +66,110 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return at, first, last
 
 
-def _window_rows(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """Windows of several texts, laid end to end with borders between them."""
+def _mark_rows(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Marks of several texts, laid end to end with borders between them."""
     lengths = np.array([len(s) + 1 for s in sets])
     starts = np.cumsum(lengths) - lengths
-    joined = np.concatenate([part for s in sets for part in (s, np.zeros(1, dtype=np.uint64))])
-    borders, columns = starts + lengths - 1, []
-    for k in range(HASHES):
-        values = mix(joined * np.uint64(2 * k + 3) + np.uint64(k + 1)) | np.uint64(1)
-        values[borders] = 0
-        at, first, last = compact_windows(values, SPAN)
-        own = np.searchsorted(starts, at, side="right") - 1
-        columns.append(((values[at] >> np.uint64(2) << np.uint64(2) | np.uint64(k)).view(np.int64), own,
-                        first - starts[own], last - starts[own]))
-    key, own, first, last = (np.concatenate(c) for c in zip(*columns, strict=True))
+    values = np.concatenate([part for s in sets for part in (s | np.uint64(1), np.zeros(1, dtype=np.uint64))])
+    at = compact_windows(values, AMONG)[0]
+    own = np.searchsorted(starts, at, side="right") - 1
     return pa.RecordBatch.from_arrays(
-        [pa.array(key), pa.array(ids).take(pa.array(own)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-        names=["value", "doc_id", "first", "last"])
+        [pa.array(values[at].view(np.int64)), pa.array(ids).take(pa.array(own)), pa.array((at - starts[own]).astype(np.int32))],
+        names=["value", "doc_id", "at"])
 
 
-def windows_of(documents: DataFrame) -> DataFrame:
-    """``value, doc_id, first, last``: the compact windows of each text; the lowest bits of ``value`` name the hash function."""
+def marks_of(documents: DataFrame) -> DataFrame:
+    """``value, doc_id, at``: the marks of each text and the number of their first word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sets, size = [], [], 0
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                own = shingles(words(text)[0], SHINGLE) if text else ()
-                if len(own) >= SPAN:
+                hashes = words(text)[0] if text else ()
+                if len(hashes) >= PASSAGE:
                     ids.append(key)
-                    sets.append(own)
-                    size += len(own)
+                    sets.append(shingles(hashes, MARK))
+                    size += len(hashes)
                 if size >= TOGETHER:
-                    yield _window_rows(ids, sets)
+                    yield _mark_rows(ids, sets)
                     ids, sets, size = [], [], 0
             if ids:
-                yield _window_rows(ids, sets)
+                yield _mark_rows(ids, sets)
 
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "value long, doc_id long, first int, last int")
+        run, "value long, doc_id long, at int")
+
+
+def _likeness(shared: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Shared shingles over all shingles of two stretches; the other one is a passage's length at least."""
+    return shared / (own + np.maximum(other, SPAN) - shared)
+
 
+def _alike(place: np.ndarray, same: np.ndarray) -> list[tuple[int, int, float]]:
+    """Stretches of shingles, first and last + 1, that are similar to where ``place`` puts them."""
+    def around(first: int, last: int) -> tuple[int, int, float]:
+        hit = first + np.flatnonzero(same[first:last])
+        near = place[hit]
+        return int(hit[0]), int(hit[-1]) + 1, float(_likeness(len(hit), max(hit[-1] + 1 - hit[0], SPAN), near.max() + 1 - near.min()))
 
-def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    shared = len(np.intersect1d(a, b))
-    return shared / (len(np.unique(a)) + len(np.unique(b)) - shared)
+    counts = np.concatenate([[0], np.cumsum(same)])
+    spread = (_sliding(np.where(same, place, -1), SPAN, np.maximum) + 1
+              - _sliding(np.where(same, place, np.iinfo(np.int64).max), SPAN, np.minimum))
+    good = np.flatnonzero(_likeness(counts[SPAN:] - counts[:-SPAN], SPAN, spread) >= SIMILARITY)
+    found = []
+    for run in np.split(good, np.flatnonzero(np.diff(good) > SPAN) + 1) if len(good) else ():
+        whole = around(run[0], run[-1] + SPAN)
+        if whole[2] >= SIMILARITY:
+            found.append(whole)
+    return found
 
 
-def shared_passages(text: bytes, source: bytes, windows: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
-    """Passages of ``text`` that ``source`` has too: start and end in characters, words, similarity.
+def shared_passages(text: bytes, source: bytes, marks: list[int]) -> list[tuple[int, int, int, float] | None]:
+    """For each mark, the passage around it that ``source`` has too: start and end in characters, words, similarity.
 
-    ``windows`` are hash function, first and last + 1 of matching windows in ``text``.
+    ``marks`` are numbers of first words; None stands for marks without such a passage.
     """
     hashes, starts, ends = words(text)
     own, other = shingles(hashes, SHINGLE), shingles(words(source)[0], SHINGLE)
-    cover = np.zeros((HASHES, len(own) + 1), dtype=np.int64)
-    for k, first, last in windows:
-        cover[k, first] += 1
-        cover[k, last] -= 1
-    agreed = (np.cumsum(cover, axis=1)[:, :-1] > 0).sum(axis=0) >= AGREE
-    order = np.argsort(other, kind="stable")
-    place = order[np.minimum(np.searchsorted(other[order], own), len(other) - 1)]
-    same = (other[place] == own) & agreed
-    counts = np.concatenate([[0], np.cumsum(same)])
-    needed = int(np.ceil(2 * SPAN * SIMILARITY / (1 + SIMILARITY)))
-    good = np.flatnonzero(counts[SPAN:] - counts[:-SPAN] >= needed)
-    if not len(good):
-        return []
-    # The blocks that hold enough shared shingles, joined where they overlap.
-    cuts = np.flatnonzero(np.diff(good) > SPAN) + 1
     characters = np.concatenate([[0], np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)])
+    order = np.argsort(other, kind="stable")
+    ranked, size, length = other[order], len(other), MARK - SHINGLE + 1
+    left, right = np.searchsorted(ranked, own), np.searchsorted(ranked, own, side="right")
+    # Only marks in a stretch with enough shingles that are anywhere in the other text can lie in a passage.
+    counts = np.concatenate([[0], np.cumsum(right > left)])
+    enough = np.flatnonzero(_likeness(counts[SPAN:] - counts[:-SPAN], SPAN, SPAN) >= SIMILARITY)
+    hopeful = np.searchsorted(enough, np.array(marks) + length - SPAN) < np.searchsorted(enough, marks, side="right")
+    if not hopeful.any():
+        return [None] * len(marks)
+    keys = np.searchsorted(ranked, ranked) * size + order
+    known: list[tuple[int, int, float]] = []
+    tried = set()
+
+    def alike(shift: int, reach: int) -> list[tuple[int, int, float]]:
+        """Stretches that lie ``shift`` further on in the other text, give or take ``reach``."""
+        expected = np.arange(len(own)) + shift
+        after = np.searchsorted(keys, left * size + np.clip(expected, 0, size - 1))
+        above, below = (order[np.clip(i, left, np.maximum(right - 1, left)).clip(max=size - 1)] for i in (after, after - 1))
+        place = np.where(np.abs(above - expected) < np.abs(below - expected), above, below)
+        return _alike(place, (right > left) & (np.abs(place - expected) <= reach))
+
+    def around(at: int) -> tuple[int, int, float] | None:
+        return next((s for s in known if s[0] <= at and at + length <= s[1]), None)
+
     found = []
-    for run in np.split(good, cuts):
-        within = np.arange(run[0], run[-1] + SPAN)
-        within = within[np.flatnonzero(same[within])[0]:np.flatnonzero(same[within])[-1] + 1]
-        for part in ([within], np.array_split(within, max(len(within) // SPAN, 1))):
-            kept = []
-            for piece in part:
-                hit = piece[same[piece]]
-                if len(hit):
-                    shift = place[hit] - hit
-                    near = place[hit][np.abs(shift - np.median(shift)) <= SPAN]
-                    likeness = _jaccard(own[piece], other[near.min():near.max() + 1]) if len(near) else 0.0
-                    if likeness >= SIMILARITY:
-                        kept.append((int(characters[starts[piece[0]]]), int(characters[ends[piece[-1] + SHINGLE - 1]]),
-                                     len(piece) + SHINGLE - 1, likeness))
-            if kept:
-                found += kept
-                break
+    for at, possible in zip(marks, hopeful.tolist(), strict=True):
+        if possible and not around(at):
+            places = order[left[at]:right[at]]
+            places = places[places + length <= size]
+            shifts = (places[other[places + length - 1] == own[at + length - 1]] - at).tolist()
+            for attempt in ((shift, reach) for reach in (2 * PASSAGE,) for shift in shifts):
+                if attempt not in tried:
+                    tried.add(attempt)
+                    known += alike(*attempt)
+                    if around(at):
+                        break
+        stretch = around(at)
+        found.append(stretch and (int(characters[starts[stretch[0]]]), int(characters[ends[stretch[1] + SHINGLE - 2]]),
+                                  stretch[1] - stretch[0] + SHINGLE - 1, stretch[2]))
     return found
 
 
@@ -171,25 +190,16 @@ def with_first_document(windows: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(lows), "value", "left").withColumn("low", F.coalesce("known", low)).drop("known")
 
 
-def find_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Passages of 50 words or more that an earlier document has too, nearly or exactly.
-
-    Returns ``doc_id, first_doc_id, start, end, n_words, similarity``, with
-    character offsets in the text of ``doc_id``; ``first_doc_id`` is a smaller id.
-    Documents without such a passage, null and short texts give no rows.
-    """
-    pairs = (with_first_document(windows_of(documents)).where("doc_id > low")
-             .groupBy("doc_id", "low")
-             .agg(F.collect_list(F.struct(F.col("value").bitwiseAND(HASHES - 1).cast("int").alias("k"), "first", "last")).alias("windows"))
-             .where(F.size(F.array_distinct("windows.k")) >= AGREE))
-    pairs = written(pairs, "passage-pairs")
-    roles = (pairs.select(F.col("doc_id").alias("id"), "doc_id", "low", "windows")
-             .unionAll(pairs.select(F.col("low").alias("id"), "doc_id", "low", F.lit(None).cast(pairs.schema["windows"].dataType))))
+def _compared(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """``marks`` (``value, doc_id, at, low``) with ``passage``: what ``doc_id`` shares with the first ``low`` that has it, or null."""
+    pairs = written(marks.groupBy("doc_id", "low").agg(F.collect_list(F.struct("value", "at")).alias("marks")), "passage-pairs")
+    roles = (pairs.select(F.col("doc_id").alias("id"), "doc_id", "low", "marks")
+             .unionAll(pairs.select(F.col("low").alias("id"), "doc_id", "low", F.lit(None).cast(pairs.schema["marks"].dataType))))
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(roles.hint("merge"), "id")
     own = F.col("id") == F.col("doc_id")
     both = texts.groupBy("doc_id", "low").agg(
         F.max(F.when(own, F.col("text"))).alias("text"), F.max(F.when(~own, F.col("text"))).alias("source"),
-        F.max("windows").alias("windows"))
+        F.max("marks").alias("marks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,14 +207,28 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
             texts = [batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3)]
             for key, low, text, source, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *texts,
                                                    batch.column(4).to_pylist(), strict=True):
-                rows += [(key, low, *passage) for passage in
-                         shared_passages(text, source, [(w["k"], w["first"], w["last"]) for w in own])]
-            columns = list(zip(*rows, strict=True)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.float64() if i == 5 else pa.int64())
+                rows += [(m["value"], key, m["at"], low, *(passage or (None,) * 4)) for m, passage in
+                         zip(own, shared_passages(text, source, [m["at"] for m in own]), strict=True)]
+            columns = list(zip(*rows, strict=True)) or [()] * 8
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.float64() if i == 7 else pa.int64())
                                               for i, c in enumerate(columns)], names=names)
 
-    names = ["doc_id", "first_doc_id", "start", "end", "n_words", "similarity"]
-    return both.mapInArrow(run, "doc_id long, first_doc_id long, start long, end long, n_words long, similarity double")
+    names = ["value", "doc_id", "at", "first_doc_id", "start", "end", "n_words", "similarity"]
+    compared = both.mapInArrow(run, "value long, doc_id long, at long, first_doc_id long, start long, end long, n_words long, similarity double")
+    return written(compared.groupBy("value", "doc_id", "at").agg(
+        F.min(F.when(F.col("start").isNotNull(), F.struct(*names[3:]))).alias("passage")), "compared-marks")
+
+
+def find_repeated_passages(documents: DataFrame) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, nearly or exactly.
+
+    Returns ``doc_id, first_doc_id, start, end, n_words, similarity``, with
+    character offsets in the text of ``doc_id``; ``first_doc_id`` is a smaller id.
+    Documents without such a passage, null and short texts give no rows.
+    """
+    marks = written(with_first_document(marks_of(documents)).where("doc_id > low"), "shared-marks")
+    compared = _compared(documents, marks)
+    return compared.where("passage is not null").select("doc_id", "passage.*").distinct()
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -92,6 +92,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(shared[30:-30] not in cut[i] and texts[i][:300] in cut[i] for i in (3, 4, 5))
 
 
+def test_no_near_copy_of_a_passage_is_missed(spark):
+    draw = random.Random(6)
+    texts = [prose(draw, 50) for _ in range(300)]
+    for text in texts[:300]:
+        changed = text.split()
+        changed[draw.randrange(50)] = "0"
+        texts.append(f"{prose(draw, 30)} {' '.join(changed)} {prose(draw, 30)}")
+    found = passages.find_repeated_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(300 + i, i) for i in range(300)}
+
+
 def test_compact_windows_match_the_tree():
     draw = np.random.default_rng(4)
     values = draw.integers(1, 2**60, 400, dtype=np.uint64)
