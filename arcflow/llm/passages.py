@@ -120,6 +120,11 @@ def _alike(place: np.ndarray, same: np.ndarray) -> list[tuple[int, int, float]]:
         whole = around(run[0], run[-1] + SPAN)
         if whole[2] >= SIMILARITY:
             found.append(whole)
+            continue
+        # The stretch as a whole is not alike: its parts are, between the places where the texts part.
+        for part in np.split(run, np.flatnonzero(np.diff(run) > 1) + 1):
+            whole = around(part[0], part[-1] + SPAN)
+            found += [whole] if whole[2] >= SIMILARITY else [around(i, i + SPAN) for i in (*part[::SPAN // 2], part[-1])]
     return found
 
 
@@ -161,7 +166,7 @@ def shared_passages(text: bytes, source: bytes, marks: list[int]) -> list[tuple[
             places = order[left[at]:right[at]]
             places = places[places + length <= size]
             shifts = (places[other[places + length - 1] == own[at + length - 1]] - at).tolist()
-            for attempt in ((shift, reach) for reach in (2 * PASSAGE,) for shift in shifts):
+            for attempt in ((shift, reach) for reach in (2 * PASSAGE, SHINGLE) for shift in shifts):
                 if attempt not in tried:
                     tried.add(attempt)
                     known += alike(*attempt)

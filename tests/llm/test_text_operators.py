@@ -103,6 +103,19 @@ def test_no_near_copy_of_a_passage_is_missed(spark):
     assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(300 + i, i) for i in range(300)}
 
 
+def test_passages_in_another_order_are_each_found(spark):
+    draw = random.Random(7)
+    texts, rest = [], {}
+    for sizes in ((75, 50), (50, 50), (60, 55)):
+        for between in (0, 300):
+            one, two, before, after = (prose(draw, n) for n in (*sizes, 20, 30))
+            texts += [f"{prose(draw, 60)} {two} {prose(draw, between)} {one}", f"{before} {one} {two} {after}"]
+            rest[len(texts) - 1] = f"{before} {after}".split()
+    found = passages.find_repeated_passages(documents(spark, texts))
+    cut = {r["doc_id"]: r["text"].split() for r in passages.cut_passages(documents(spark, texts), found).collect()}
+    assert {i: cut[i] for i in rest} == rest
+
+
 def test_compact_windows_match_the_tree():
     draw = np.random.default_rng(4)
     values = draw.integers(1, 2**60, 400, dtype=np.uint64)
