@@ -3,8 +3,9 @@
 Two passages that are similar enough have a run of consecutive words in common, of a
 length that follows from the least similarity.  Each text is marked at runs picked by
 their hash alone, so densely that every such run holds a mark that both texts have.
-A document is compared word for word around each mark with the earliest document that
-has it.
+Documents with a mark in common are compared word for word around it: first with the
+earliest document that has the mark, then, as long as no passage is found, with the
+following ones.
 """
 
 from __future__ import annotations
@@ -233,7 +234,22 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     marks = written(with_first_document(marks_of(documents)).where("doc_id > low"), "shared-marks")
     compared = _compared(documents, marks)
-    return compared.where("passage is not null").select("doc_id", "passage.*").distinct()
+    found, left = compared, compared.where("passage is null").drop("passage")
+    # The later documents of each mark that is left, numbered; each step takes sixteen times as many as all before.
+    numbered = written(marks.select("value", "doc_id").distinct().join(left.select("value").distinct(), "value", "left_semi")
+                       .withColumn("number", F.row_number().over(Window.partitionBy("value").orderBy("doc_id"))), "numbered-marks")
+    first, last = 1, 1
+    while True:
+        upto = F.least(F.col("number") - 1, F.lit(last))
+        tried = (left.join(numbered, ["value", "doc_id"]).where(F.col("number") > first)
+                 .select("value", "doc_id", "at", F.explode(F.sequence(F.lit(first), upto)).alias("number"))
+                 .join(numbered.select("value", "number", F.col("doc_id").alias("low")), ["value", "number"]).drop("number"))
+        if tried.isEmpty():
+            break
+        compared = _compared(documents, tried)
+        found, left = found.unionAll(compared), compared.where("passage is null").drop("passage")
+        first, last = last + 1, 17 * last
+    return found.where("passage is not null").select("doc_id", "passage.*").distinct()
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

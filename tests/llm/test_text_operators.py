@@ -116,6 +116,16 @@ def test_passages_in_another_order_are_each_found(spark):
     assert {i: cut[i] for i in rest} == rest
 
 
+def test_passage_is_found_behind_documents_with_parts_of_it(spark):
+    draw = random.Random(8)
+    shared = prose(draw, 60)
+    parts = shared.split()
+    texts = [f"{prose(draw, 40)} {' '.join(parts[a:a + 30])} {prose(draw, 40)}" for a in (0, 30, 15) for _ in range(8)]
+    texts += [f"{prose(draw, 40)} {shared} {prose(draw, 40)}" for _ in range(2)]
+    found = passages.find_repeated_passages(documents(spark, texts)).collect()
+    assert [(r["doc_id"], r["first_doc_id"], texts[25][r["start"]:r["end"]]) for r in found] == [(25, 24, shared)]
+
+
 def test_compact_windows_match_the_tree():
     draw = np.random.default_rng(4)
     values = draw.integers(1, 2**60, 400, dtype=np.uint64)
