@@ -1,8 +1,8 @@
 """Embedding near-duplicates by product quantisation.
 
 Vectors lie in coarse inverted lists; within a list each is a short code of its
-residual.  A query vector probes several lists, computes one table of distances
-per subspace and adds up table entries instead of comparing whole vectors.  What
+residual.  A query vector probes every list that can hold a close one, computes one
+table of distances per subspace and adds up table entries instead of comparing whole vectors.  What
 the codes cannot rule out is compared exactly by cosine in double precision.
 """
 
@@ -20,8 +20,6 @@ from arcflow.llm.groups import connected_components, map_groups, spanning_links,
 SAMPLE = 20_000
 #: Vectors aimed at per inverted list, and the most lists.
 PER_LIST, MOST_LISTS = 1000, 1024
-#: Lists that each query vector probes.
-PROBES = 8
 SUBSPACES, CODES = 8, 64
 #: Vectors on each side of a tile.
 SIDE = 256
@@ -68,6 +66,20 @@ def fit_index(sample: np.ndarray, count: int) -> VectorIndex:
     return VectorIndex(centroids, np.stack([_means(part, width) for part in residuals]))
 
 
+def lists_to_probe(queries: np.ndarray, centroids: np.ndarray, least: float) -> list[np.ndarray]:
+    """For each unit vector its own list, then all others that can hold a vector with a cosine of ``least`` or more.
+
+    Vectors of another list lie beyond the plane halfway between both centroids, so
+    that list is left out only if the plane is further away than a close vector can be.
+    """
+    near = _squares(queries, centroids)
+    own = near.argmin(axis=1)
+    between = np.sqrt(_squares(centroids, centroids))[own]
+    within = near - near[np.arange(len(near)), own][:, None] <= 2 * np.sqrt(max(2 - 2 * least, 0)) * between + 1e-6
+    within[np.arange(len(near)), own] = False
+    return [np.concatenate([[first], np.flatnonzero(others)]).astype(np.int32) for first, others in zip(own, within, strict=True)]
+
+
 def encode(residuals: np.ndarray, codebooks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes of residuals, and how far each is from what its code stands for."""
     parts = _split(residuals)
@@ -123,11 +135,10 @@ def find_close(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                 out.append((first, embedding, copies))
             for n in sorted({len(e) for _, e, _ in out}):
                 own = [r for r in out if len(r[1]) == n]
-                near = _squares(unit(np.array([r[1] for r in own], dtype=float)), shared.value[n].centroids)
-                order = np.argsort(near, axis=1, kind="stable")[:, :PROBES]
+                lists = lists_to_probe(unit(np.array([r[1] for r in own], dtype=float)), shared.value[n].centroids, least)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in own], type=pa.int64()), pa.array([r[1] for r in own], type=pa.list_(pa.float32())),
-                     pa.array([r[2] for r in own], type=pa.int64()), pa.array(order.astype(np.int32).tolist(), type=pa.list_(pa.int32()))],
+                     pa.array([r[2] for r in own], type=pa.int64()), pa.array(lists, type=pa.list_(pa.int32()))],
                     names=["first_id", "embedding", "copies", "lists"])
 
     placed = written(distinct.select(F.col("first_id").cast("long"), F.col("embedding").cast("array<float>"), "copies")

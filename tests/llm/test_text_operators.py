@@ -159,6 +159,17 @@ def test_close_embeddings_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+def test_close_embeddings_are_found_across_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PER_LIST", 20)
+    draw = np.random.default_rng(9)
+    rows = (draw.normal(size=16) + draw.normal(size=(1000, 16)) * 0.3).astype("float32")
+    unit = vectors.unit(rows.astype(float))
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in vectors.find_close(frame).collect()}
+    assert [got[i] for i in range(1000)] == expected.tolist()
+
+
 def test_contamination_matches_brute_force(spark):
     draw = random.Random(6)
     items = [(i, prose(draw, n)) for i, n in enumerate((30, 12, 10, 4, 1))] + [(7, None), (8, "?!")]
