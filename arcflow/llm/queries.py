@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arcflow.llm import decontamination, language, passages, quality, similar_texts, tokens, toxicity, url_rules, vectors
+from arcflow.llm import (decontamination, language, lines, passages, phrases, quality, search, similar_texts, tokens, toxicity,
+                         url_rules, vectors)
 from arcflow.sources.tables import table
 
 #: Verdicts that are known for parts of the web; mined rules decide on the rest.
@@ -88,3 +89,19 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat one in an earlier document."""
     return passages.find_repeated_passages(_documents(spark, data_dir))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document go because five or more documents hold them, and a digest of what stays."""
+    kept = lines.drop_repeated_lines(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search.search_documents(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))

@@ -25,10 +25,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(factors, axis=1))
 
 
-def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end (byte offsets) of each word; A-Z counts as a-z."""
+def words(text: bytes, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end (byte offsets) of each word; A-Z counts as a-z.
+
+    ``apart`` tells for each byte value whether it separates words.
+    """
     data = np.frombuffer(text.translate(_LOWER), dtype=np.uint8)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~apart[data], [False]])
     turns = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = turns[::2], turns[1::2]
     powers, inverses = _powers(1 << max(16, len(data).bit_length()))
