@@ -1,9 +1,9 @@
 """Embedding near-duplicates by product quantisation.
 
 Vectors lie in coarse inverted lists; within a list each is a short code of its
-residual.  A query vector probes every list that can hold a close one, computes one
-table of distances per subspace and adds up table entries instead of comparing whole vectors.  What
-the codes cannot rule out is compared exactly by cosine in double precision.
+residual.  A query vector probes the lists nearest to it, computes one table of distances
+per subspace and adds up table entries instead of comparing whole vectors.  What the codes
+cannot rule out is compared exactly by cosine in double precision.
 """
 
 from __future__ import annotations
@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from arcflow.llm.groups import connected_components, map_groups, spanning_links, written
 
-#: Vectors the index is fitted on, at most; every vector is indexed.
+#: Vectors the index is fitted on, or four per list if that is more; every vector is indexed.
 SAMPLE = 20_000
-#: Vectors aimed at per inverted list, and the most lists.
-PER_LIST, MOST_LISTS = 1000, 1024
+#: Vectors aimed at per inverted list.  Beyond so many lists their number grows with the
+#: square root of the table, as each vector is compared with all centroids.
+PER_LIST, MANY_LISTS = 1000, 1000
+#: Lists that each vector searches.  A link is found if either end searches the other's list:
+#: of pairs at a cosine of exactly 0.9 among evenly spread vectors, 98 in 100 or more are.
+PROBES = 12
+#: Of sample vectors as close as this only one may shape the lists, so that a large group of
+#: near copies lies in one list and not in lists of its own, of which each vector searches few.
+APART = 0.8
 SUBSPACES, CODES = 8, 64
 #: Vectors on each side of a tile.
-SIDE = 256
+SIDE = 1024
 
 
 @dataclass(frozen=True)
@@ -40,11 +47,35 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1), 0)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """The ``count`` nearest centres of each point, nearest first."""
+    found = []
+    for i in range(0, len(points), 1000):
+        apart = _squares(points[i:i + 1000], centres)
+        some = np.argpartition(apart, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(some, np.take_along_axis(apart, some, axis=1).argsort(axis=1), axis=1))
+    return np.concatenate(found)
+
+
+def _thinned(sample: np.ndarray) -> np.ndarray:
+    """Unit vectors of the sample of which no two have a cosine of ``APART`` or more."""
+    kept = sample[:0]
+    for i in range(0, len(sample), 1000):
+        part = sample[i:i + 1000]
+        if len(kept):
+            part = part[(part @ kept.T).max(axis=1) < APART]
+        near, stays = part @ part.T >= APART, np.ones(len(part), dtype=bool)
+        for j in range(len(part)):
+            stays[j] = not (near[j, :j] & stays[:j]).any()
+        kept = np.concatenate([kept, part[stays]])
+    return kept
+
+
 def _means(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     """Centroids by k-means; fewer points than centroids are centroids themselves."""
     centres = points[np.random.default_rng(3).permutation(len(points))[:count]].copy()
     for _ in range(rounds):
-        nearest = _squares(points, centres).argmin(axis=1)
+        nearest = _nearest(points, centres)[:, 0]
         held = np.bincount(nearest, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
@@ -58,26 +89,18 @@ def _split(vectors: np.ndarray) -> np.ndarray:
     return padded.reshape(len(padded), SUBSPACES, -1).transpose(1, 0, 2)
 
 
-def fit_index(sample: np.ndarray, count: int) -> VectorIndex:
-    """An index for about ``count`` vectors from unit vectors."""
-    centroids = _means(sample, min(max(count // PER_LIST, 1), MOST_LISTS))
-    residuals = _split(sample - centroids[_squares(sample, centroids).argmin(axis=1)])
-    width = min(CODES, len(sample))
-    return VectorIndex(centroids, np.stack([_means(part, width) for part in residuals]))
-
+def lists_for(count: int) -> int:
+    """How many inverted lists ``count`` vectors get."""
+    lists = max(count // PER_LIST, 1)
+    return lists if lists <= MANY_LISTS else int(MANY_LISTS * np.sqrt(lists / MANY_LISTS))
 
-def lists_to_probe(queries: np.ndarray, centroids: np.ndarray, least: float) -> list[np.ndarray]:
-    """For each unit vector its own list, then all others that can hold a vector with a cosine of ``least`` or more.
 
-    Vectors of another list lie beyond the plane halfway between both centroids, so
-    that list is left out only if the plane is further away than a close vector can be.
-    """
-    near = _squares(queries, centroids)
-    own = near.argmin(axis=1)
-    between = np.sqrt(_squares(centroids, centroids))[own]
-    within = near - near[np.arange(len(near)), own][:, None] <= 2 * np.sqrt(max(2 - 2 * least, 0)) * between + 1e-6
-    within[np.arange(len(near)), own] = False
-    return [np.concatenate([[first], np.flatnonzero(others)]).astype(np.int32) for first, others in zip(own, within, strict=True)]
+def fit_index(sample: np.ndarray, lists: int) -> VectorIndex:
+    """An index with ``lists`` lists, or fewer, from unit vectors."""
+    centroids = _means(_thinned(sample), lists)
+    residuals = _split(sample - centroids[_nearest(sample, centroids)[:, 0]])
+    width = min(CODES, len(sample))
+    return VectorIndex(centroids, np.stack([_means(part, width) for part in residuals]))
 
 
 def encode(residuals: np.ndarray, codebooks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +117,11 @@ def close_pairs(queries: np.ndarray, items: np.ndarray, centroid: np.ndarray, co
     codes, error = encode(items - centroid, codebooks)
     tables = [_squares(part, book) for part, book in zip(_split(queries - centroid), codebooks, strict=True)]
     apart = np.sqrt(sum(table[:, codes[:, k]] for k, table in enumerate(tables)))
-    rows, columns = np.nonzero(apart <= np.sqrt(2 - 2 * least) + error + 1e-9)
+    able = apart <= np.sqrt(2 - 2 * least) + error + 1e-9
+    rows, columns = np.flatnonzero(able.any(axis=1)), np.flatnonzero(able.any(axis=0))
     close = np.zeros(apart.shape, dtype=bool)
-    for i in range(0, len(rows), 100_000):
-        a, b = rows[i:i + 100_000], columns[i:i + 100_000]
-        close[a, b] = np.einsum("ij,ij->i", queries[a], items[b]) >= least
-    return close
+    close[np.ix_(rows, columns)] = queries[rows] @ items[columns].T >= least
+    return close & able
 
 
 def find_close(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -109,7 +131,8 @@ def find_close(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     the smallest id reachable by links, ``kept`` marks the row that stands for its
     group.  Vectors that are null, empty, zero or hold null or non-finite values
     are linked with nothing, and vectors of other lengths than most are compared
-    among those of their own length only.  Equal vectors are searched for once.
+    among those of their own length only.  Equal vectors are searched for once.  Rows
+    that repeat a ``vec_id`` are vectors of their own; other columns are not read.
     """
     spark = vectors.sparkSession
     size = F.aggregate("embedding", F.lit(0.0).cast("double"), lambda s, x: s + x.cast("double") * x.cast("double"))
@@ -122,10 +145,10 @@ def find_close(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     indexes = {}
     for n, count in sorted(counts.items()):
         own = distinct.where(F.size("embedding") == n)
-        unit_hash = F.pmod(F.xxhash64("first_id"), F.lit(1_000_000)) / 1_000_000
-        rows = own.where(unit_hash < SAMPLE / count).select("first_id", "embedding").collect() or own.limit(1).collect()
+        unit_hash = F.pmod(F.xxhash64("first_id"), F.lit(10**12)) / 10**12
+        rows = own.where(unit_hash < max(SAMPLE, 4 * lists_for(count)) / count).select("first_id", "embedding").collect() or own.limit(1).collect()
         rows.sort(key=lambda r: r["first_id"])
-        indexes[n] = fit_index(unit(np.array([r["embedding"] for r in rows], dtype=float)), count)
+        indexes[n] = fit_index(unit(np.array([r["embedding"] for r in rows], dtype=float)), lists_for(count))
     shared = spark.sparkContext.broadcast(indexes)
 
     def place(batches):
@@ -135,10 +158,11 @@ def find_close(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                 out.append((first, embedding, copies))
             for n in sorted({len(e) for _, e, _ in out}):
                 own = [r for r in out if len(r[1]) == n]
-                lists = lists_to_probe(unit(np.array([r[1] for r in own], dtype=float)), shared.value[n].centroids, least)
+                centroids = shared.value[n].centroids
+                lists = _nearest(unit(np.array([r[1] for r in own], dtype=float)), centroids, min(PROBES, len(centroids)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in own], type=pa.int64()), pa.array([r[1] for r in own], type=pa.list_(pa.float32())),
-                     pa.array([r[2] for r in own], type=pa.int64()), pa.array(lists, type=pa.list_(pa.int32()))],
+                     pa.array([r[2] for r in own], type=pa.int64()), pa.array(lists.tolist(), type=pa.list_(pa.int32()))],
                     names=["first_id", "embedding", "copies", "lists"])
 
     placed = written(distinct.select(F.col("first_id").cast("long"), F.col("embedding").cast("array<float>"), "copies")
@@ -162,8 +186,8 @@ def _search(placed: DataFrame, shared, least: float) -> DataFrame:
     task holds a whole long list.
     """
     n = F.size("embedding").alias("n")
-    items = placed.select("first_id", "embedding", "copies", n, F.element_at("lists", 1).alias("list"))
-    queries = placed.select("first_id", "embedding", "copies", n, F.explode("lists").alias("list"))
+    items = placed.select("first_id", "embedding", "copies", "lists", n, F.element_at("lists", 1).alias("list"))
+    queries = placed.select("first_id", "embedding", "copies", "lists", n, F.explode("lists").alias("list"))
     blocks = (items.groupBy("n", "list").agg(F.ceil(F.count("*") / SIDE).alias("item_blocks"))
               .join(queries.groupBy("n", "list").agg(F.ceil(F.count("*") / SIDE).alias("query_blocks")), ["n", "list"]))
 
@@ -172,7 +196,7 @@ def _search(placed: DataFrame, shared, least: float) -> DataFrame:
         each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
         both = rows.join(blocks, ["n", "list"]).withColumn("mine", mine).withColumn("each", each)
         pair = ("mine", "each") if is_item else ("each", "mine")
-        return both.select("first_id", "embedding", "copies", "list", F.lit(is_item).alias("is_item"),
+        return both.select("first_id", "embedding", "copies", "lists", "list", F.lit(is_item).alias("is_item"),
                            F.xxhash64("n", "list", *pair).alias("tile"))
 
     def handle(table: pa.Table) -> list[tuple]:
@@ -189,7 +213,13 @@ def _search(placed: DataFrame, shared, least: float) -> DataFrame:
         for a, b in spanning_links(close):
             near.setdefault(a, []).append(int(ids[is_item][b]))
         linked = close @ copies[is_item]
-        return [(int(ids[~is_item][i]), int(linked[i]), near.get(i, [])) for i in np.flatnonzero(close.any(axis=1)).tolist()]
+        rows = [(int(ids[~is_item][i]), int(linked[i]), near.get(i, [])) for i in np.flatnonzero(close.any(axis=1)).tolist()]
+        # Items that do not search the list of a query that found them have the link from here.
+        lists = np.array(table.column("lists").to_pylist())
+        a, b = np.nonzero(close)
+        alone = (lists[is_item][b] != lists[~is_item][a, :1]).all(axis=1)
+        gained = np.bincount(b[alone], weights=copies[~is_item][a[alone]], minlength=close.shape[1])
+        return rows + [(int(ids[is_item][i]), int(gained[i]), []) for i in np.flatnonzero(gained).tolist()]
 
     tiles = tiled(items, "item_blocks", "query_blocks", True).unionAll(tiled(queries, "query_blocks", "item_blocks", False))
     return written(map_groups(tiles, "tile", handle, "first_id long, n_links long, near array<long>"), "vector-links")
