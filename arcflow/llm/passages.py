@@ -1,11 +1,16 @@
-"""Passages that repeat across documents, found by the runs of words they share.
-
-Two passages that are similar enough have a run of consecutive words in common, of a
-length that follows from the least similarity.  Each text is marked at runs picked by
-their hash alone, so densely that every such run holds a mark that both texts have.
-Documents with a mark in common are compared word for word around it: first with the
-earliest document that has the mark, then, as long as no passage is found, with the
-following ones.
+"""Passages that repeat across documents, found by compact windows over min-hashes.
+
+For each of three hash functions a Cartesian tree over a text's shingles tells for every
+subsequence which shingle has the lowest value.  Where the windows of all three trees
+overlap, the three lowest shingles are the signature of the subsequences inside.  Two
+passages that are similar enough have a run of consecutive words in common, and thus a
+signature.
+
+Each document is compared word for word with the first one that has the same signature.
+Where the two part, the next shingle is a new mark: documents that part from the first one
+in the same way may have a passage in common that the first one lacks, so they are compared
+with each other.  Documents that only share a short quote part in different ways and are
+done.
 """
 
 from __future__ import annotations
@@ -21,16 +26,17 @@ from arcflow.llm.shingles import mix, shingles, words
 
 #: Words of the shortest passage, words per shingle, and the least similarity.
 PASSAGE, SHINGLE, SIMILARITY = 50, 5, 0.8
-#: Words of a mark, and the successive runs of so many words of which one is a mark.  Of the
-#: 46 shingles of a passage, 41 must be shared.  That leaves room for one gap, so 21 in a row
-#: are shared at least: 25 words, which hold 11 runs of 15.
-MARK, AMONG = 15, 11
-#: Window values with this many rows are frequent; at most so many are treated as such.
+#: Shingles in the subsequences that have a signature.  Of the 46 shingles of a passage, 41 must
+#: be shared.  That leaves room for one changed word, so 21 in a row are shared at least.
+RUN = 21
+#: Values are frequent from this many rows on, or from this share of all rows on if that is
+#: more; fewer values than one over the share can be.
 FREQUENT_ROWS, FREQUENT_VALUES = 10_000, 10_000
 #: Shingles of texts that are treated together.
 TOGETHER = 250_000
 
 SPAN = PASSAGE - SHINGLE + 1
+_SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0x5851F42D4C957F2D)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -43,10 +49,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compact_windows(values: np.ndarray, width: int, reach: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes of the Cartesian tree of ``values`` that span ``width`` or more: position, first, last + 1.
 
-    Values of 0 are borders that no window crosses.
+    Values of 0 are borders that no window crosses.  Windows are followed at least
+    ``reach`` values to each side, or to their ends.
     """
     if len(values) < width:
         return (np.zeros(0, dtype=np.int64),) * 3
@@ -55,7 +62,7 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     at = np.flatnonzero((_sliding(np.concatenate([edge, lowest, edge]), width, np.maximum) == values) & (values > 0))
     own, first, last = values[at], at.copy(), at + 1
     tables = [values]
-    while 2 << len(tables) - 1 <= len(values):
+    while 2 << len(tables) - 1 <= min(len(values), reach or len(values)):
         step = 1 << len(tables) - 1
         tables.append(np.minimum(tables[-1][:-step], tables[-1][step:]))
     for level in range(len(tables) - 1, -1, -1):
@@ -67,37 +74,70 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return at, first, last
 
 
-def _mark_rows(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """Marks of several texts, laid end to end with borders between them."""
+def signatures(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signature, position of the first of its three shingles, and how far the last lies behind.
+
+    There is one for every stretch of ``values`` in which the same three shingles are the
+    lowest of each subsequence of ``RUN`` shingles.
+    """
+    trees = []
+    for seed in _SEEDS:
+        own = np.where(values > 0, mix(values ^ np.uint64(seed)) | np.uint64(1), np.uint64(0))
+        at, first, last = compact_windows(own, RUN, RUN)
+        # The subsequences with this lowest shingle start from the one number to the other.
+        trees.append((at, np.maximum(first, at - RUN + 1), np.minimum(at, last - RUN)))
+    starts = np.unique(np.concatenate([first for _, first, _ in trees]))
+    lowest, inside = [], np.ones(len(starts), dtype=bool)
+    for at, first, last in trees:
+        node = np.searchsorted(first, starts, side="right") - 1
+        inside &= (node >= 0) & (starts <= last[node])
+        lowest.append(at[node])
+    places = np.stack(lowest)[:, inside]
+    begin = places.min(axis=0)
+    signature = np.zeros(places.shape[1], dtype=np.uint64)
+    for place in places:
+        signature = mix(signature ^ values[place]) + (place - begin).astype(np.uint64)
+    return mix(signature), begin, places.max(axis=0) - begin
+
+
+def _mark_rows(ids: list, versions: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Signatures of several texts, laid end to end with borders between them."""
     lengths = np.array([len(s) + 1 for s in sets])
     starts = np.cumsum(lengths) - lengths
-    values = np.concatenate([part for s in sets for part in (s | np.uint64(1), np.zeros(1, dtype=np.uint64))])
-    at = compact_windows(values, AMONG)[0]
+    values, at, reach = signatures(np.concatenate([part for s in sets for part in (s | np.uint64(1), np.zeros(1, dtype=np.uint64))]))
     own = np.searchsorted(starts, at, side="right") - 1
     return pa.RecordBatch.from_arrays(
-        [pa.array(values[at].view(np.int64)), pa.array(ids).take(pa.array(own)), pa.array((at - starts[own]).astype(np.int32))],
-        names=["value", "doc_id", "at"])
+        [pa.array(values.view(np.int64)), pa.array(ids).take(pa.array(own)), pa.array(versions, type=pa.int32()).take(pa.array(own)),
+         pa.array((at - starts[own]).astype(np.int32)), pa.array(reach.astype(np.int32))],
+        names=["value", "doc_id", "version", "at", "reach"])
+
+
+def _versions(documents: DataFrame) -> DataFrame:
+    """``doc_id, version, text``; ``version`` tells rows apart that repeat a ``doc_id``."""
+    return documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
 
 
 def marks_of(documents: DataFrame) -> DataFrame:
-    """``value, doc_id, at``: the marks of each text and the number of their first word."""
+    """``value, doc_id, version, at, reach``: the signatures of each text of ``_versions``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sets, size = [], [], 0
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                hashes = words(text)[0] if text else ()
+            ids, versions, sets, size = [], [], [], 0
+            for key, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                          batch.column(2).cast(pa.binary()).to_pylist(), strict=True):
+                hashes = words(text)[0]
                 if len(hashes) >= PASSAGE:
                     ids.append(key)
-                    sets.append(shingles(hashes, MARK))
+                    versions.append(version)
+                    sets.append(shingles(hashes, SHINGLE))
                     size += len(hashes)
                 if size >= TOGETHER:
-                    yield _mark_rows(ids, sets)
-                    ids, sets, size = [], [], 0
+                    yield _mark_rows(ids, versions, sets)
+                    ids, versions, sets, size = [], [], [], 0
             if ids:
-                yield _mark_rows(ids, sets)
+                yield _mark_rows(ids, versions, sets)
 
-    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "value long, doc_id long, at int")
+    return documents.mapInArrow(run, "value long, doc_id long, version int, at int, reach int")
 
 
 def _likeness(shared: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -129,23 +169,26 @@ def _alike(place: np.ndarray, same: np.ndarray) -> list[tuple[int, int, float]]:
     return found
 
 
-def shared_passages(text: bytes, source: bytes, marks: list[int]) -> list[tuple[int, int, int, float] | None]:
-    """For each mark, the passage around it that ``source`` has too: start and end in characters, words, similarity.
+def shared_passages(text: bytes, source: bytes, marks: list[tuple[int, int]]) -> tuple[
+        list[tuple[int, int, int, float]], list[tuple[int, int, bool]]]:
+    """The passages around marks that ``source`` has too, and where the texts part around each mark.
 
-    ``marks`` are numbers of first words; None stands for marks without such a passage.
+    ``marks`` are a shingle's number and how many shingles further on the mark ends.
+    Passages are start and end in characters, words and similarity.  Places to go on from
+    are the hash and number of a shingle that ``source`` lacks, and whether its mark has no
+    passage yet.
     """
     hashes, starts, ends = words(text)
     own, other = shingles(hashes, SHINGLE), shingles(words(source)[0], SHINGLE)
     characters = np.concatenate([[0], np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)])
     order = np.argsort(other, kind="stable")
-    ranked, size, length = other[order], len(other), MARK - SHINGLE + 1
+    ranked, size = other[order], len(other)
     left, right = np.searchsorted(ranked, own), np.searchsorted(ranked, own, side="right")
     # Only marks in a stretch with enough shingles that are anywhere in the other text can lie in a passage.
     counts = np.concatenate([[0], np.cumsum(right > left)])
     enough = np.flatnonzero(_likeness(counts[SPAN:] - counts[:-SPAN], SPAN, SPAN) >= SIMILARITY)
-    hopeful = np.searchsorted(enough, np.array(marks) + length - SPAN) < np.searchsorted(enough, marks, side="right")
-    if not hopeful.any():
-        return [None] * len(marks)
+    first, reach = np.array(marks).T
+    hopeful = np.searchsorted(enough, first + reach + 1 - SPAN) < np.searchsorted(enough, first, side="right")
     keys = np.searchsorted(ranked, ranked) * size + order
     known: list[tuple[int, int, float]] = []
     tried = set()
@@ -158,25 +201,35 @@ def shared_passages(text: bytes, source: bytes, marks: list[int]) -> list[tuple[
         place = np.where(np.abs(above - expected) < np.abs(below - expected), above, below)
         return _alike(place, (right > left) & (np.abs(place - expected) <= reach))
 
-    def around(at: int) -> tuple[int, int, float] | None:
-        return next((s for s in known if s[0] <= at and at + length <= s[1]), None)
+    def around(at: int, reach: int) -> tuple[int, int, float] | None:
+        return next((s for s in known if s[0] <= at and at + reach < s[1]), None)
 
-    found = []
-    for at, possible in zip(marks, hopeful.tolist(), strict=True):
-        if possible and not around(at):
+    lacking = np.flatnonzero(right == left)
+    nearest = np.searchsorted(lacking, first)
+    found, parting = set(), set()
+    for (at, reach), possible, after in zip(marks, hopeful.tolist(), nearest.tolist(), strict=True):
+        if possible and not around(at, reach):
             places = order[left[at]:right[at]]
-            places = places[places + length <= size]
-            shifts = (places[other[places + length - 1] == own[at + length - 1]] - at).tolist()
+            places = places[places + reach < size]
+            shifts = (places[other[places + reach] == own[at + reach]] - at).tolist()
             for attempt in ((shift, reach) for reach in (2 * PASSAGE, SHINGLE) for shift in shifts):
                 if attempt not in tried:
                     tried.add(attempt)
                     known += alike(*attempt)
-                    if around(at):
+                    if around(at, reach):
                         break
-        stretch = around(at)
-        found.append(stretch and (int(characters[starts[stretch[0]]]), int(characters[ends[stretch[1] + SHINGLE - 2]]),
-                                  stretch[1] - stretch[0] + SHINGLE - 1, stretch[2]))
-    return found
+        stretch = around(at, reach)
+        if stretch:
+            found.add((int(characters[starts[stretch[0]]]), int(characters[ends[stretch[1] + SHINGLE - 2]]),
+                       stretch[1] - stretch[0] + SHINGLE - 1, stretch[2]))
+        near = lacking[max(after - 1, 0):after + 1]
+        near = near[np.abs(near - at) < SPAN]
+        if not stretch and len(near):
+            # Near copies may part right here from each other too; a chosen shingle further away may still be shared.
+            wide = lacking[np.searchsorted(lacking, at - SPAN):np.searchsorted(lacking, at + SPAN)]
+            near = np.append(near, wide[own[wide].argmin()])
+        parting |= {(int(own[i].view(np.int64)), int(i), stretch is None) for i in near}
+    return sorted(found), sorted(parting)
 
 
 def with_first_document(windows: DataFrame) -> DataFrame:
@@ -184,10 +237,12 @@ def with_first_document(windows: DataFrame) -> DataFrame:
 
     A passage that a large share of all documents holds makes values with very many
     rows.  A sketch over all rows finds those; their smallest ids come from partial
-    sums and are broadcast, so that their rows never meet in one task.
+    sums and are broadcast, so that their rows never meet in one task.  Every other value
+    has too few rows to matter.
     """
     sketch = F.expr(f"approx_top_k(value, {FREQUENT_VALUES}, {10 * FREQUENT_VALUES})")
-    frequent = [r["item"] for r in windows.agg(sketch).first()[0] or () if r["count"] >= FREQUENT_ROWS]
+    top, rows = windows.agg(sketch, F.count("*")).first()
+    frequent = [r["item"] for r in top or () if r["count"] >= max(FREQUENT_ROWS, rows / FREQUENT_VALUES)]
     if not frequent:
         return windows.withColumn("low", F.min("doc_id").over(Window.partitionBy("value")))
     lows = windows.where(F.col("value").isin(frequent)).groupBy("value").agg(F.min("doc_id").alias("known"))
@@ -196,60 +251,71 @@ def with_first_document(windows: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(lows), "value", "left").withColumn("low", F.coalesce("known", low)).drop("known")
 
 
-def _compared(documents: DataFrame, marks: DataFrame) -> DataFrame:
-    """``marks`` (``value, doc_id, at, low``) with ``passage``: what ``doc_id`` shares with the first ``low`` that has it, or null."""
-    pairs = written(marks.groupBy("doc_id", "low").agg(F.collect_list(F.struct("value", "at")).alias("marks")), "passage-pairs")
-    roles = (pairs.select(F.col("doc_id").alias("id"), "doc_id", "low", "marks")
-             .unionAll(pairs.select(F.col("low").alias("id"), "doc_id", "low", F.lit(None).cast(pairs.schema["marks"].dataType))))
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(roles.hint("merge"), "id")
-    own = F.col("id") == F.col("doc_id")
-    both = texts.groupBy("doc_id", "low").agg(
-        F.max(F.when(own, F.col("text"))).alias("text"), F.max(F.when(~own, F.col("text"))).alias("source"),
-        F.max("marks").alias("marks"))
+def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Compares the document of each mark with ``low``, once for all marks that both share.
+
+    Rows with ``n_words`` are passages, as in :func:`find_repeated_passages`; the others are
+    marks to go on from, with ``value``, ``at`` and ``open``.
+    """
+    own, pair = ["doc_id", "version"], ["doc_id", "version", "low"]
+    pairs = written(marks.groupBy(*pair).agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
+    roles = (pairs.select(F.col("doc_id").alias("id"), "version", "doc_id", "low", "marks")
+             .unionAll(pairs.select(F.col("low").alias("id"), "version", "doc_id", "low", F.lit(None).cast(pairs.schema["marks"].dataType))))
+    sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(roles.hint("merge"), "id")
+             .where("id = low or version = text_version"))
+    # A first document whose id repeats is all of its texts.
+    both = sides.groupBy(*pair).agg(
+        F.max(F.when(F.col("marks").isNotNull(), F.col("text"))).alias("text"),
+        F.array_join(F.collect_set(F.when(F.col("marks").isNull(), F.col("text"))), "\n").alias("source"), F.max("marks").alias("marks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            texts = [batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3)]
-            for key, low, text, source, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *texts,
-                                                   batch.column(4).to_pylist(), strict=True):
-                rows += [(m["value"], key, m["at"], low, *(passage or (None,) * 4)) for m, passage in
-                         zip(own, shared_passages(text, source, [m["at"] for m in own]), strict=True)]
-            columns = list(zip(*rows, strict=True)) or [()] * 8
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.float64() if i == 7 else pa.int64())
-                                              for i, c in enumerate(columns)], names=names)
-
-    names = ["value", "doc_id", "at", "first_doc_id", "start", "end", "n_words", "similarity"]
-    compared = both.mapInArrow(run, "value long, doc_id long, at long, first_doc_id long, start long, end long, n_words long, similarity double")
-    return written(compared.groupBy("value", "doc_id", "at").agg(
-        F.min(F.when(F.col("start").isNotNull(), F.struct(*names[3:]))).alias("passage")), "compared-marks")
+            sides = [batch.column(i).cast(pa.binary()).to_pylist() for i in (3, 4)]
+            for *key, text, source, shared in zip(*(batch.column(i).to_pylist() for i in range(3)), *sides,
+                                                  batch.column(5).to_pylist(), strict=True):
+                found, parting = shared_passages(text, source, sorted((m["at"], m["reach"]) for m in shared))
+                rows += [(*key, *passage, None, None, None) for passage in found]
+                rows += [(*key, None, None, None, None, *place) for place in parting]
+            columns = list(zip(*rows, strict=True)) or [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
+
+    long = pa.int64()
+    types = {"doc_id": long, "version": pa.int32(), "first_doc_id": long, "start": long, "end": long, "n_words": long,
+             "similarity": pa.float64(), "value": long, "at": pa.int32(), "open": pa.bool_()}
+    return written(both.select(*own, "low", "text", "source", "marks").mapInArrow(
+        run, "doc_id long, version int, first_doc_id long, start long, end long, n_words long, similarity double, "
+             "value long, at int, open boolean"), "compared-texts")
 
 
 def find_repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, nearly or exactly.
 
-    Returns ``doc_id, first_doc_id, start, end, n_words, similarity``, with
-    character offsets in the text of ``doc_id``; ``first_doc_id`` is a smaller id.
-    Documents without such a passage, null and short texts give no rows.
+    Returns ``doc_id, version, first_doc_id, start, end, n_words, similarity``, with
+    character offsets in the text of ``doc_id``; ``first_doc_id`` is the smallest id found
+    with that passage.
+    ``version`` tells rows apart that repeat a ``doc_id`` with another text; they are never
+    compared with each other.  Documents without such a passage, rows without ``doc_id``,
+    null and short texts give no rows.
     """
-    marks = written(with_first_document(marks_of(documents)).where("doc_id > low"), "shared-marks")
-    compared = _compared(documents, marks)
-    found, left = compared, compared.where("passage is null").drop("passage")
-    # The later documents of each mark that is left, numbered; each step takes sixteen times as many as all before.
-    numbered = written(marks.select("value", "doc_id").distinct().join(left.select("value").distinct(), "value", "left_semi")
-                       .withColumn("number", F.row_number().over(Window.partitionBy("value").orderBy("doc_id"))), "numbered-marks")
-    first, last = 1, 1
-    while True:
-        upto = F.least(F.col("number") - 1, F.lit(last))
-        tried = (left.join(numbered, ["value", "doc_id"]).where(F.col("number") > first)
-                 .select("value", "doc_id", "at", F.explode(F.sequence(F.lit(first), upto)).alias("number"))
-                 .join(numbered.select("value", "number", F.col("doc_id").alias("low")), ["value", "number"]).drop("number"))
-        if tried.isEmpty():
-            break
-        compared = _compared(documents, tried)
-        found, left = found.unionAll(compared), compared.where("passage is null").drop("passage")
-        first, last = last + 1, 17 * last
-    return found.where("passage is not null").select("doc_id", "passage.*").distinct()
+    texts = _versions(documents)
+    marks = written(with_first_document(marks_of(texts)).where("doc_id > low"), "shared-marks")
+    passages = None
+    while not marks.isEmpty():
+        compared = _compared(texts, marks)
+        found = compared.where("n_words is not null").select("doc_id", "version", "first_doc_id", "start", "end", "n_words", "similarity")
+        passages = found if passages is None else passages.unionAll(found)
+        # The next marks are shared by documents that part from the same first document in the same way.
+        parting = (compared.where("n_words is null").withColumn("value", F.xxhash64("first_doc_id", "value"))
+                   .groupBy("value", "doc_id", "version", "at").agg(F.max("open").alias("open"), F.lit(0).alias("reach")))
+        marks = written(with_first_document(parting).where("open and doc_id > low").drop("open"), "shared-marks")
+    if passages is None:
+        return marks.select("doc_id", "version", F.col("low").alias("first_doc_id"), *(
+            F.lit(None).cast(kind).alias(name) for name, kind in
+            (("start", "long"), ("end", "long"), ("n_words", "long"), ("similarity", "double"))))
+    first = F.min(F.struct("first_doc_id", "n_words", "similarity")).alias("first")
+    return passages.groupBy("doc_id", "version", "start", "end").agg(first).select(
+        "doc_id", "version", "first.first_doc_id", "start", "end", "first.n_words", "first.similarity")
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -257,12 +323,14 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
     Documents of which only white space is left are dropped.
     """
-    spans = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__spans__"))
+    spans = passages.groupBy("doc_id", F.col("version").alias("__version__")).agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__spans__"))
     text = F.expr("""aggregate(__spans__, struct(cast(0 as bigint) as at, '' as kept),
         (done, span) -> struct(greatest(done.at, span.end) as at,
             concat(done.kept, substring(text, cast(done.at + 1 as int), cast(greatest(span.start - done.at, 0) as int))) as kept),
         done -> concat(done.kept, substring(text, cast(done.at + 1 as int))))""")
-    joined = documents.join(spans.hint("merge"), "doc_id", "left").withColumn("text", F.when(F.col("__spans__").isNull(), F.col("text")).otherwise(text))
+    versions = documents.withColumn("__version__", F.hash("text"))
+    joined = versions.join(spans.hint("merge"), ["doc_id", "__version__"], "left").withColumn("text", F.when(F.col("__spans__").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("__spans__").isNull(), F.col("n_chars")).otherwise(
             F.length("text").cast(documents.schema["n_chars"].dataType)))

@@ -126,6 +126,33 @@ def test_passage_is_found_behind_documents_with_parts_of_it(spark):
     assert [(r["doc_id"], r["first_doc_id"], texts[25][r["start"]:r["end"]]) for r in found] == [(25, 24, shared)]
 
 
+def test_comparisons_grow_with_the_documents_that_share_a_quote(spark, monkeypatch):
+    draw = random.Random(13)
+    compared, compare = [], passages._compared
+
+    def counted(texts, marks):
+        compared.append(marks.select("doc_id", "low").distinct().count())
+        return compare(texts, marks)
+
+    monkeypatch.setattr(passages, "_compared", counted)
+    quote = prose(draw, 30)
+    for n in (50, 200):
+        compared.clear()
+        texts = [f"{prose(draw, 60)} {quote} {prose(draw, 60)}" for _ in range(n)]
+        assert passages.find_repeated_passages(documents(spark, texts)).count() == 0
+        assert n - 1 <= sum(compared) <= 2 * n
+
+
+def test_rows_that_repeat_an_id_are_kept_apart(spark):
+    draw = random.Random(14)
+    shared, other = prose(draw, 60), prose(draw, 200)
+    rows = [(1, f"{prose(draw, 20)} {shared}"), (1, prose(draw, 90)), (2, other), (2, f"{shared} {prose(draw, 30)}"), (2, other), (None, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = passages.cut_passages(docs, passages.find_repeated_passages(docs)).collect()
+    expected = [(i, t.removeprefix(shared) if i == 2 else t) for i, t in rows]
+    assert sorted(map(tuple, cut), key=str) == sorted(expected, key=str)
+
+
 def test_compact_windows_match_the_tree():
     draw = np.random.default_rng(4)
     values = draw.integers(1, 2**60, 400, dtype=np.uint64)
