@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from arcflow.llm import decontamination, passages, quality, similar_texts, tokens
 from arcflow.llm.groups import written
@@ -34,9 +34,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Of rows with the same ``doc_id`` and text any one stays.
+    """
     groups = similar_texts.find_similar(docs, percent=80, size=5)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").hint("merge"), "doc_id", "left_anti")
+    number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    return kept.withColumn("__number__", number).where(F.col("doc_id").isNull() | (F.col("__number__") == 1)).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
