@@ -261,7 +261,7 @@ def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
     pairs = written(marks.groupBy(*pair).agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
     roles = (pairs.select(F.col("doc_id").alias("id"), "version", "doc_id", "low", "marks")
              .unionAll(pairs.select(F.col("low").alias("id"), "version", "doc_id", "low", F.lit(None).cast(pairs.schema["marks"].dataType))))
-    sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(roles.hint("merge"), "id")
+    sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(roles, "id")
              .where("id = low or version = text_version"))
     # A first document whose id repeats is all of its texts.
     both = sides.groupBy(*pair).agg(
