@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from arcflow.operators.graph import weighted_edges
 from arcflow.operators.skew import expand_weights, grid_join
+from arcflow.session import stored
 
 MODES = ("walks", "probe_walks", "paths", "probe_paths", "simple")
 
@@ -73,7 +74,7 @@ def _oriented(pairs: DataFrame) -> DataFrame:
 
 def _triangles_of_pairs(pairs: DataFrame) -> DataFrame:
     """Triangles of a pair table from :func:`_pairs_and_loops`."""
-    o = _oriented(pairs).persist()
+    o = stored(_oriented(pairs), "oriented-pairs")
     left = o.select(F.col("u"), F.col("x").alias("v"), F.col("dx").alias("dv"))
     right = o.select(F.col("u").alias("u2"), F.col("x").alias("w"), F.col("dx").alias("dw"))
     v_first = (F.col("dv") < F.col("dw")) | ((F.col("dv") == F.col("dw")) & (F.col("v") < F.col("w")))
@@ -100,6 +101,21 @@ def undirected_triangles(edges: DataFrame) -> DataFrame:
     return _triangles_of_pairs(pairs)
 
 
+def timed_triangles(links: DataFrame) -> DataFrame:
+    """``(first, last)``: the earliest and latest link time of every directed 3-cycle.
+
+    ``links`` holds distinct ``(src, dst)`` of different vertices and a ``time`` that
+    is never null.  Three vertices that all follow each other make two cycles.
+    """
+    forth = F.col("src") < F.col("dst")
+    pairs = links.groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).agg(
+        F.max(F.when(forth, F.col("time"))).alias("n_f"), F.max(F.when(~forth, F.col("time"))).alias("n_r"))
+    cycles = (F.array("n_uv", "n_vw", "n_wu"), F.array("n_uw", "n_wv", "n_vu"))
+    times = _triangles_of_pairs(pairs).select(F.explode(F.array(*cycles)).alias("times"))
+    return (times.where(~F.exists("times", lambda t: t.isNull()))
+            .select(F.array_min("times").alias("first"), F.array_max("times").alias("last")))
+
+
 def _e(c: str):
     return (F.col(c) > 0).cast("long")
 
@@ -111,7 +127,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     without self-loops (its closed-path count is three times that).
     """
     pairs, loops = _pairs_and_loops(edges)
-    pairs, loops = pairs.persist(), loops.persist()
+    pairs, loops = stored(pairs, "pairs"), stored(loops, "self-follows")
     tri = _triangles_of_pairs(pairs)
     c1 = _e("n_uv") * _e("n_vw") * _e("n_wu")
     c2 = _e("n_uw") * _e("n_wv") * _e("n_vu")
@@ -191,7 +207,7 @@ def closed_walks(edges: DataFrame) -> DataFrame:
     rotation; the row count equals the ``walks`` closed-path count.
     """
     pairs, loops = _pairs_and_loops(edges)
-    pairs, loops = pairs.persist(), loops.persist()
+    pairs, loops = stored(pairs, "pairs"), stored(loops, "self-follows")
     tri = _triangles_of_pairs(pairs)
     c1w = F.col("n_uv") * F.col("n_vw") * F.col("n_wu")
     c2w = F.col("n_uw") * F.col("n_wv") * F.col("n_vu")

@@ -16,7 +16,6 @@ from arcflow.operators import paths as p
 from arcflow.operators import triangles as t
 from arcflow.session import new_work_dir
 from arcflow.sinks.text import (
-    read_rows,
     read_text_lines,
     write_edges,
     write_labeled,
@@ -79,39 +78,29 @@ def dump_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_pair_edges(_lines(spark, data_dir)).quarantine
 
 
-def _write_and_read_counts(spark: SparkSession, counts: DataFrame, path: str,
-                           style: str) -> DataFrame:
-    """Write ``(id, followers)`` in ``style`` and return the rows read back
-    from the written files, so the count is computed once."""
-    write_rows(counts, path, "id", "followers", style=style)
-    back = read_rows(spark, path, "id", "followers", style)
-    return back.select("id", F.col("followers").cast("long").alias("followers"))
+def _count_followers(spark: SparkSession, data_dir: str, multi: bool, style: str, folder: str) -> DataFrame:
+    """Followers per followee of the dump, stored as a table, which is returned, and written as lines."""
+    parsed = followee_tokens(_lines(spark, data_dir), multi=multi)
+    _quarantine(parsed, folder)
+    counts = parsed.rows.groupBy("id").agg(F.count("*").alias("followers"))
+    counts.write.parquet(f"{folder}/table")  # ids are exact text, which lines cannot always give back
+    counts = spark.read.parquet(f"{folder}/table")
+    write_rows(counts, f"{folder}/counts", "id", "followers", style=style)
+    return counts
 
 
 def follower_count_tsv_job(spark: SparkSession, data_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Followers per followee over all pair tokens of the dump, written as
     ``id<TAB>followers`` files each sorted by id text."""
-    folder = work_dir or new_work_dir(spark, "follower-count-tsv")
-    parsed = followee_tokens(_lines(spark, data_dir), multi=True)
-    _quarantine(parsed, folder)
-    counts = parsed.rows.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
-    return _write_and_read_counts(spark, counts, f"{folder}/counts", "tsv")
+    return _count_followers(spark, data_dir, True, "tsv", work_dir or new_work_dir(spark, "follower-count-tsv"))
 
 
 def follower_count_tuple_job(spark: SparkSession, data_dir: str,
                              work_dir: str | None = None) -> DataFrame:
     """Followers per followee with one pair per line, written as
     ``(id,followers)`` lines."""
-    folder = work_dir or new_work_dir(spark, "follower-count-tuple")
-    parsed = followee_tokens(_lines(spark, data_dir), multi=False)
-    _quarantine(parsed, folder)
-    counts = parsed.rows.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
-    counts = counts.select("id", F.col("followers").cast("long").alias("followers"))
-    counts.write.parquet(f"{folder}/table")  # ids are exact text, which lines cannot always give back
-    counts = spark.read.parquet(f"{folder}/table")
-    write_rows(counts, f"{folder}/counts", "id", "followers", style="tuple")
-    return counts
+    return _count_followers(spark, data_dir, False, "tuple", work_dir or new_work_dir(spark, "follower-count-tuple"))
 
 
 def _sink(spark: SparkSession, data_dir: str, style: str, work_dir: str | None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every arcflow job relies on: adaptive execution (partition
 #: coalescing and runtime skew splitting), UTC timestamps, Arrow transfer.
@@ -76,3 +76,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/arcflow-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to a new work folder and read from there."""
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,5 +1,6 @@
 import pytest
 
+from arcflow.plans import dump_jobs
 from arcflow.sinks.text import read_text_lines, write_paths, write_rank_state, write_rows
 from arcflow.sources.dump import csv_fields, followee_tokens, multi_pair_edges, single_pair_edges
 from arcflow.sources.labeled import parse_labeled
@@ -121,3 +122,16 @@ def test_written_rows_read_back(spark, tmp_dir, style):
     write_rows(counts, f"{tmp_dir}/{style}", "id", "n", style)
     back = read_rows(spark, f"{tmp_dir}/{style}", "id", "n", style)
     assert rows(back, "id", "n") == [(k, str(v)) for k, v in rows(counts, "id", "n")]
+
+
+def test_follower_counts_keep_ids_exactly_and_set_bad_lines_aside(spark, tmp_dir):
+    # Ids with characters that some readers take for line ends, made up for the test.
+    ids = ["7\u20281", "8\u00852", "0123", "\uff11"]
+    lines = [f"1,{i}" for i in ids] + ["2,0123", "nothing", "a,"]
+    frame = spark.createDataFrame([(n, "made-up", n, line) for n, line in enumerate(lines)], "line_id long, file string, line_no long, line string")
+    frame.write.parquet(f"{tmp_dir}/follow_dump_lines.parquet")
+    for name in ("follower_count_tsv_job", "follower_count_tuple_job"):
+        counts = getattr(dump_jobs, name)(spark, tmp_dir, f"{tmp_dir}/{name}")
+        assert {r["id"]: r["followers"] for r in counts.collect()} == {i: 1 + (i == "0123") for i in ids}
+        aside = spark.read.parquet(f"{tmp_dir}/{name}/quarantine")
+        assert sorted(r["line_id"] for r in aside.collect()) == [5, 6]
