@@ -32,6 +32,10 @@ RUN = 21
 #: Values are frequent from this many rows on, or from this share of all rows on if that is
 #: more; fewer values than one over the share can be.
 FREQUENT_ROWS, FREQUENT_VALUES = 10_000, 10_000
+#: Parts that the rows of a frequent value are dealt to.
+PARTS = 200
+#: One document in so many is read to see which values are frequent.
+SHOWN = 16
 #: Shingles of texts that are treated together.
 TOGETHER = 250_000
 
@@ -232,23 +236,26 @@ def shared_passages(text: bytes, source: bytes, marks: list[tuple[int, int]]) ->
     return sorted(found), sorted(parting)
 
 
-def with_first_document(windows: DataFrame) -> DataFrame:
-    """``windows`` with ``low``, the smallest ``doc_id`` that has the same ``value``.
+def with_first_document(windows: DataFrame, sample: DataFrame | None = None, later: bool = False) -> DataFrame:
+    """``windows`` with ``low``, the smallest ``doc_id`` that has the same ``value``; if ``later``, without the rows of ``low``.
 
     A passage that a large share of all documents holds makes values with very many
-    rows.  A sketch over all rows finds those; their smallest ids come from partial
-    sums and are broadcast, so that their rows never meet in one task.  Every other value
-    has too few rows to matter.
+    rows.  A sketch finds those, over ``sample`` if given, which only has to show what is
+    frequent.  Their rows are dealt to many tasks, and the smallest ids of all parts are
+    put together afterwards.  Every other value has too few rows to matter.
     """
     sketch = F.expr(f"approx_top_k(value, {FREQUENT_VALUES}, {10 * FREQUENT_VALUES})")
-    top, rows = windows.agg(sketch, F.count("*")).first()
+    top, rows = (windows if sample is None else sample).agg(sketch, F.count("*")).first()
     frequent = [r["item"] for r in top or () if r["count"] >= max(FREQUENT_ROWS, rows / FREQUENT_VALUES)]
     if not frequent:
-        return windows.withColumn("low", F.min("doc_id").over(Window.partitionBy("value")))
-    lows = windows.where(F.col("value").isin(frequent)).groupBy("value").agg(F.min("doc_id").alias("known"))
-    apart = F.when(F.col("known").isNotNull(), F.col("doc_id"))
-    low = F.min("doc_id").over(Window.partitionBy("value", apart))
-    return windows.join(F.broadcast(lows), "value", "left").withColumn("low", F.coalesce("known", low)).drop("known")
+        found = windows.withColumn("low", F.min("doc_id").over(Window.partitionBy("value")))
+        return written(found.where("doc_id > low"), "shared-marks") if later else found
+    part = F.when(F.col("value").isin(frequent), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    parts = windows.withColumn("part", part).withColumn("low", F.min("doc_id").over(Window.partitionBy("value", "part")))
+    parts = written(parts.where("doc_id > low or part is not null") if later else parts, "marks-in-parts")
+    lows = parts.where("part is not null").groupBy("value").agg(F.min("low").alias("lowest"))
+    found = (parts.join(F.broadcast(lows), "value", "left").withColumn("low", F.coalesce("lowest", "low")).drop("lowest", "part"))
+    return found.where("doc_id > low") if later else found
 
 
 def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
@@ -259,14 +266,14 @@ def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """
     own, pair = ["doc_id", "version"], ["doc_id", "version", "low"]
     pairs = written(marks.groupBy(*pair).agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
-    roles = (pairs.select(F.col("doc_id").alias("id"), "version", "doc_id", "low", "marks")
-             .unionAll(pairs.select(F.col("low").alias("id"), "version", "doc_id", "low", F.lit(None).cast(pairs.schema["marks"].dataType))))
+    roles = (pairs.select(F.col("doc_id").alias("id"), *pair, F.lit(True).alias("later"))
+             .unionAll(pairs.select(F.col("low").alias("id"), *pair, F.lit(False))))
     sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(roles, "id")
              .where("id = low or version = text_version"))
     # A first document whose id repeats is all of its texts.
     both = sides.groupBy(*pair).agg(
-        F.max(F.when(F.col("marks").isNotNull(), F.col("text"))).alias("text"),
-        F.array_join(F.collect_set(F.when(F.col("marks").isNull(), F.col("text"))), "\n").alias("source"), F.max("marks").alias("marks"))
+        F.max(F.when(F.col("later"), F.col("text"))).alias("text"),
+        F.array_join(F.collect_set(F.when(~F.col("later"), F.col("text"))), "\n").alias("source")).join(pairs, pair)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,7 +306,8 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     null and short texts give no rows.
     """
     texts = _versions(documents)
-    marks = written(with_first_document(marks_of(texts)).where("doc_id > low"), "shared-marks")
+    shown = marks_of(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHOWN)) == 0))
+    marks = with_first_document(marks_of(texts), shown, later=True)
     passages = None
     while not marks.isEmpty():
         compared = _compared(texts, marks)
@@ -308,7 +316,7 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
         # The next marks are shared by documents that part from the same first document in the same way.
         parting = (compared.where("n_words is null").withColumn("value", F.xxhash64("first_doc_id", "value"))
                    .groupBy("value", "doc_id", "version", "at").agg(F.max("open").alias("open"), F.lit(0).alias("reach")))
-        marks = written(with_first_document(parting).where("open and doc_id > low").drop("open"), "shared-marks")
+        marks = written(with_first_document(parting, later=True).where("open").drop("open"), "open-marks")
     if passages is None:
         return marks.select("doc_id", "version", F.col("low").alias("first_doc_id"), *(
             F.lit(None).cast(kind).alias(name) for name, kind in
