@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from arcflow.llm.groups import written
@@ -264,23 +265,22 @@ def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
     Rows with ``n_words`` are passages, as in :func:`find_repeated_passages`; the others are
     marks to go on from, with ``value``, ``at`` and ``open``.
     """
-    own, pair = ["doc_id", "version"], ["doc_id", "version", "low"]
-    pairs = written(marks.groupBy(*pair).agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
-    roles = (pairs.select(F.col("doc_id").alias("id"), *pair, F.lit(True).alias("later"))
-             .unionAll(pairs.select(F.col("low").alias("id"), *pair, F.lit(False))))
-    sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(roles, "id")
-             .where("id = low or version = text_version"))
-    # A first document whose id repeats is all of its texts.
-    both = sides.groupBy(*pair).agg(
-        F.max(F.when(F.col("later"), F.col("text"))).alias("text"),
-        F.array_join(F.collect_set(F.when(~F.col("later"), F.col("text"))), "\n").alias("source")).join(pairs, pair)
+    pairs = written(marks.groupBy("doc_id", "version", "low").agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
+    # Both joins read the texts in the same way, so Spark shuffles them once.
+    own, source = texts.alias("own"), texts.alias("source")
+    later = own.join(pairs.alias("pair"), F.col("own.doc_id") == F.col("pair.doc_id")).select(
+        "pair.*", F.col("own.version").alias("own_version"), F.col("own.text").alias("own_text"))
+    both = later.alias("later").join(source, F.col("later.low") == F.col("source.doc_id")).select(
+        "later.*", F.col("source.version").alias("source_version"), F.col("source.text").alias("source_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            sides = [batch.column(i).cast(pa.binary()).to_pylist() for i in (3, 4)]
-            for *key, text, source, shared in zip(*(batch.column(i).to_pylist() for i in range(3)), *sides,
-                                                  batch.column(5).to_pylist(), strict=True):
+            # A pair also meets the other texts of a repeated id: its own must be the one with the marks.
+            batch = batch.filter(pc.equal(batch.column("version"), batch.column("own_version")))
+            keys = [batch.column(name).to_pylist() for name in ("doc_id", "version", "low")]
+            sides = [batch.column(name).cast(pa.binary()).to_pylist() for name in ("own_text", "source_text")]
+            for *key, text, source, shared in zip(*keys, *sides, batch.column("marks").to_pylist(), strict=True):
                 found, parting = shared_passages(text, source, sorted((m["at"], m["reach"]) for m in shared))
                 rows += [(*key, *passage, None, None, None) for passage in found]
                 rows += [(*key, None, None, None, None, *place) for place in parting]
@@ -290,7 +290,7 @@ def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
     long = pa.int64()
     types = {"doc_id": long, "version": pa.int32(), "first_doc_id": long, "start": long, "end": long, "n_words": long,
              "similarity": pa.float64(), "value": long, "at": pa.int32(), "open": pa.bool_()}
-    return written(both.select(*own, "low", "text", "source", "marks").mapInArrow(
+    return written(both.mapInArrow(
         run, "doc_id long, version int, first_doc_id long, start long, end long, n_words long, similarity double, "
              "value long, at int, open boolean"), "compared-texts")
 
