@@ -9,6 +9,7 @@ that stand in its context.  What is scored is thus a matched clause, not a word.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
 from heapq import heapify, heappop, heapreplace
@@ -37,30 +38,34 @@ THREAT_WEIGHT = 3.0
 
 #: Bytes of lower-cased text: clause ends become ".", other separators blanks.
 _CLAUSES = bytes(46 if chr(c) in ".!?;:\n" else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
+_SHORT_NOT = re.compile("n['\u2019]t\\b")
 
 
 @dataclass(frozen=True)
 class Transducer:
     """Arcs from (state, word class) to (next state, factor); other words change nothing.
 
-    The factor scales the weight of the word that takes the arc.
+    The factor scales the weight of the word that takes the arc.  A clause is read
+    from its end if what decides on a word stands behind it.
     """
     arcs: dict[tuple[int, str], tuple[int, float]]
+    from_end: bool = False
 
     def run(self, path: list[tuple[str, float]]) -> list[tuple[str, float]]:
-        state, out = 0, []
-        for kind, weight in path:
+        state, out, step = 0, [], -1 if self.from_end else 1
+        for kind, weight in path[::step]:
             state, factor = self.arcs.get((state, kind), (state, 1.0))
             out.append((kind, weight * factor))
-        return out
+        return out[::step]
 
 
-#: Negation reaches up to the next insult, reported speech to the end of the clause.
+#: Negation reaches up to the next insult or threat, reported speech to the end of the
+#: clause.  A threat counts only if its target follows.
 GRAMMAR = (
     Transducer({(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.6), (1, "threat"): (0, 0.3)}),
     Transducer({(0, "reported"): (1, 1.0), (1, "insult"): (1, 0.7), (1, "threat"): (1, 0.7)}),
     Transducer({(0, "target"): (1, 1.0), (1, "insult"): (1, 1.3)}),
-    Transducer({(0, "threat"): (1, 0.0), (1, "target"): (0, THREAT_WEIGHT)}),
+    Transducer({(0, "threat"): (0, 0.0), (0, "target"): (1, 1.0), (1, "threat"): (0, THREAT_WEIGHT)}, from_end=True),
 )
 
 
@@ -71,8 +76,8 @@ class ToxicityModel:
 
 
 def _normal(text: str) -> str:
-    """One character per byte, so that offsets are plain."""
-    return "." + text.lower().encode().translate(_CLAUSES).decode("latin-1") + "."
+    """One character per byte, so that offsets are plain.  "n't" is read as "not"."""
+    return "." + _SHORT_NOT.sub(" not", text.lower()).encode().translate(_CLAUSES).decode("latin-1") + "."
 
 
 class ClauseScorer:
@@ -96,14 +101,13 @@ class ClauseScorer:
         if weight:
             return "insult", weight
         kind = self.context.get(word, "other")
-        return kind, float(kind in ("threat", "target"))
+        return kind, float(kind == "threat")
 
     def clause(self, words: list[str]) -> float:
         path = [self._word(word) for word in words]
         for transducer in GRAMMAR:
             path = transducer.run(path)
-        threatened = any(kind == "target" and weight > 1 for kind, weight in path)
-        return sum(weight for kind, weight in path if kind == "insult") + THREAT_WEIGHT * threatened
+        return sum(weight for _, weight in path)
 
     def score(self, text: str) -> float:
         normal, done, total = _normal(text), 0, 0.0
@@ -181,8 +185,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, threshold:
                    keep: list[str] | None = None) -> DataFrame:
     """Add ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from ``threshold`` on).
 
-    Whole texts are scored.  Null and empty texts get the score of a text without
-    a match; without a model every score is 0.
+    Whole texts are scored, however long, and each row on its own, so rows that repeat
+    get the same score.  Null and empty texts get the score of a text without a match;
+    without a model every score is 0.
     """
     def prepare():
         if model is None:

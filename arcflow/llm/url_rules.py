@@ -9,7 +9,9 @@ through an inverted index from token to rule.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from arcflow.llm.groups import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,16 +43,16 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct tokens of a URL: host parts and suffixes, the first path part, the
-    file ending and query names.  Digits are left out: they number pages."""
+    """The distinct tokens of a URL with ``host`` and ``path``: host parts and suffixes, every
+    directory, the file ending and query names.  File names are left out: they number pages."""
     labels = F.split(F.col("host"), r"\.")
-    first = F.regexp_extract("path", r"^/([^/]*)/.", 1)
+    folders = F.split(F.regexp_extract("path", r"^(/.*)/.", 1), "/")
     ending = F.regexp_extract("path", r"\.([A-Za-z]{1,5})$", 1)
     names = F.regexp_extract_all(url, F.lit(r"[?&]([A-Za-z_]+)="), F.lit(1))
     tokens = F.concat(
         F.transform(labels, lambda x: F.concat(F.lit("host:"), x)),
-        F.array(F.concat(F.lit("site:"), F.substring_index("host", ".", -2)), F.concat(F.lit("dir:"), first),
-                F.concat(F.lit("end:"), ending)),
+        F.transform(folders, lambda x: F.concat(F.lit("dir:"), x)),
+        F.array(F.concat(F.lit("site:"), F.substring_index("host", ".", -2)), F.concat(F.lit("end:"), ending)),
         F.transform(F.coalesce(names, F.array().cast("array<string>")), lambda x: F.concat(F.lit("query:"), x)))
     return F.array_sort(F.array_distinct(F.filter(tokens, lambda x: ~x.endswith(":"))))
 
@@ -58,21 +60,20 @@ def url_tokens(url: Column) -> Column:
 def mine_rules(known: DataFrame, support: float = 0.005, confidence: float = 0.8) -> DataFrame:
     """Rules from ``tokens`` to ``verdict``: ``rule_id, antecedent, verdict, confidence, support``.
 
-    A rule is dropped if a rule on fewer of its tokens is at least as sure.
+    A rule is dropped if one on all but one of its tokens is at least as sure, as it
+    then never decides a URL.
     """
     marked = known.select(F.array_append("tokens", F.concat(F.lit("verdict="), F.col("verdict"))).alias("items"))
     model = FPGrowth(minSupport=support, minConfidence=confidence).fit(marked)
-    rules = (model.associationRules.where(F.element_at("consequent", 1).startswith("verdict="))
-             .select(F.array_sort("antecedent").alias("antecedent"),
-                     F.substring(F.element_at("consequent", 1), len("verdict=") + 1, 100).alias("verdict"),
-                     "confidence", "support")
-             .where(F.size("antecedent") <= 3))
-    single = (rules.where(F.size("antecedent") == 1)
-              .select(F.element_at("antecedent", 1).alias("token"), "verdict", F.col("confidence").alias("alone")))
-    best = (rules.select("antecedent", "verdict", F.explode("antecedent").alias("token"))
-            .join(single, ["token", "verdict"]).groupBy("antecedent", "verdict").agg(F.max("alone").alias("alone")))
-    return (rules.join(best, ["antecedent", "verdict"], "left")
-            .where((F.size("antecedent") == 1) | F.col("alone").isNull() | (F.col("confidence") > F.col("alone")))
+    rules = written(model.associationRules.where(F.element_at("consequent", 1).startswith("verdict="))
+                    .select(F.array_sort("antecedent").alias("antecedent"),
+                            F.substring(F.element_at("consequent", 1), len("verdict=") + 1, 100).alias("verdict"),
+                            "confidence", "support"), "url-rules")
+    shorter = rules.select(F.col("antecedent").alias("part"), "verdict", F.col("confidence").alias("sure"))
+    parts = F.transform("antecedent", lambda token: F.array_except("antecedent", F.array(token)))
+    idle = (rules.select("antecedent", "verdict", "confidence", F.explode(parts).alias("part"))
+            .join(shorter, ["part", "verdict"]).where("confidence <= sure").select("antecedent", "verdict"))
+    return (rules.join(idle, ["antecedent", "verdict"], "left_anti")
             .select(F.xxhash64("antecedent", "verdict").alias("rule_id"), "antecedent", "verdict", "confidence", "support"))
 
 
@@ -95,9 +96,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], default: str = "a
     ones included, get ``default``.  Input columns of these names are replaced.
     """
     split = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    judged = apply_rules(split, rules).withColumn("tokens", url_tokens(F.col("url")))
-    mined = mine_rules(judged.where(F.col("verdict").isNotNull()), support, confidence)
-    open_sets = judged.where(F.col("verdict").isNull()).select("tokens").distinct()
-    verdicts = match_rules(open_sets, mined)
-    return (judged.join(verdicts, "tokens", "left")
-            .withColumn("verdict", F.coalesce("verdict", "mined", F.lit(default))).drop("tokens", "mined"))
+    judged = apply_rules(split, rules).withColumn("__tokens__", url_tokens(F.col("url")))
+    tokens = F.col("__tokens__").alias("tokens")
+    mined = mine_rules(judged.where(F.col("verdict").isNotNull()).select(tokens, "verdict"), support, confidence)
+    open_sets = judged.where(F.col("verdict").isNull()).select(tokens).distinct()
+    verdicts = match_rules(open_sets, mined).toDF("__tokens__", "__mined__")
+    return (judged.join(verdicts, "__tokens__", "left")
+            .withColumn("verdict", F.coalesce("verdict", "__mined__", F.lit(default))).drop("__tokens__", "__mined__"))

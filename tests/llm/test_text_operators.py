@@ -197,11 +197,13 @@ def test_close_embeddings_are_found_across_many_lists(spark, monkeypatch):
     assert [got[i] for i in range(1000)] == expected.tolist()
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("part", [500_000, 60])
+def test_contamination_matches_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "PART_CHARACTERS", part)
     draw = random.Random(6)
     items = [(i, prose(draw, n)) for i, n in enumerate((30, 12, 10, 4, 1))] + [(7, None), (8, "?!")]
     texts = [None, "", "x", items[3][1].upper(), f"é {prose(draw, 20)}-{items[0][1][:120].replace(' ', ', ')} {items[2][1]}",
-             prose(draw, 50), f"{items[1][1]} {items[1][1]}"]
+             prose(draw, 50), f"{items[1][1]} {items[1][1]}", " ".join(t for _, t in items if t), items[3][1].upper()]
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for row in decontamination.find_contamination(documents(spark, texts), benchmark).collect():
@@ -217,6 +219,7 @@ def test_contamination_matches_brute_force(spark):
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(words), len(hit), sorted(own))
         inside = [w for s in row["spans"] for w in split(texts[row["doc_id"]][s["start"]:s["end"]].lower())]
         assert len(inside) == len(hit)
+        assert len(row["spans"]) == sum(at - 1 not in hit for at in hit)
 
 
 def test_chat_text_reads_back(spark):
@@ -251,6 +254,28 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_rules_on_many_tokens_and_deep_directories(spark):
+    # Only all five directories together tell what is blocked.
+    dirs = ["a", "b", "c", "d", "e"]
+    known = ["/".join(dirs)] * 30 + ["/".join(d for d in dirs if d != left) for left in dirs] * 20
+    urls = [f"http://{'bad' if len(p) == 9 else 'good'}.com/{p}/{i}" for i, p in enumerate(known)]
+    urls += ["http://x.net/a/b/c/d/e/1", "http://x.net/a/b/c/d/1", "http://x.net/e/d/1"]
+    pages = spark.createDataFrame([(u, "t", i, "m") for i, u in enumerate(urls)], "url string, tokens string, rule_id long, mined string")
+    judged = url_rules.judge_urls(pages, [("block", "bad.com/"), ("allow", "good.com/")], default="none").collect()
+    assert {(r["tokens"], r["mined"]) for r in judged} == {("t", "m")}
+    assert [r["verdict"] for r in sorted(judged, key=lambda r: r["rule_id"])[-3:]] == ["block", "none", "none"]
+
+
+def test_toxicity_reads_insults_and_threats_in_context():
+    # Made-up sentences in which only the context differs.
+    score = toxicity.ClauseScorer({"idiot": 4.0}).score
+    threats = ["I will kill you", "He said he will kill you", "I will not kill you", "he said he will never kill you"]
+    assert [score(t) for t in threats] == sorted(map(score, threats), reverse=True) and len(set(map(score, threats))) == 4
+    assert score("you aren't an idiot") == score("you aren\u2019t an idiot") == score("you are not an idiot") < score("you are an idiot")
+    assert score("kill the process") == score("you may kill it") == score("") == 0
+    assert score("fine. " * 50_000 + "you idiot") == score("you idiot") > 0
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     learned, held = labels.where("doc_id % 4 <> 0"), labels.where("doc_id % 4 = 0")
