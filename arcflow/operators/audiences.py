@@ -62,3 +62,22 @@ def similar_audiences(edges: DataFrame, min_similarity: float = 0.5, min_audienc
               .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")))
     return (shared.withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
             .where(F.col("similarity") >= min_similarity).select("a", "b", "shared", "similarity"))
+
+
+def audience_cover(edges: DataFrame, k: int = 10) -> list[tuple[int, int, int, int]]:
+    """``(position, id, new_followers, reached)`` of at most ``k`` vertices that together have the most followers.
+
+    They are chosen one by one: the next is who has the most followers that follow none
+    chosen before, the lowest id of equals.  Self-follows and repeated edges don't count.
+    Each pass works on the links of the followers not reached yet.
+    """
+    links, chosen, reached = stored(edges.where("src <> dst").select("src", "dst").distinct(), "links"), [], 0
+    for position in range(1, k + 1):
+        best = links.groupBy("dst").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "dst").first()
+        if best is None:
+            break
+        reached += best["n"]
+        chosen.append((position, best["dst"], best["n"], reached))
+        links = stored(links.join(links.where(F.col("dst") == best["dst"]).select("src"), "src", "left_anti")
+                       .select("src", "dst"), "links")
+    return chosen

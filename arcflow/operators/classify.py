@@ -28,13 +28,13 @@ ANSWER_FEATURES = ["answerer_reputation", "word_count", "question_answer_count",
 TREE_ROWS = 100_000
 
 
-def answer_examples(answer_stats: DataFrame, labelled: bool = True) -> DataFrame:
-    """``(answer_id, label, <features>)`` from answer statistics.
+def answer_examples(answer_stats: DataFrame, labelled: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
+    """``(answer_id, label, <features>)`` and the columns ``also`` from answer statistics.
 
     Redelivered copies (same ``answer_id``) count once; rows with a null
     feature are dropped, and with ``labelled`` so are rows without quality.
     """
-    cols = ["answer_id", F.col("quality").alias("label")] + ANSWER_FEATURES
+    cols = ["answer_id", F.col("quality").alias("label"), *ANSWER_FEATURES, *also]
     df = answer_stats.select(*cols)
     cond = F.lit(True)
     for c in ANSWER_FEATURES:

@@ -149,3 +149,20 @@ def answer_tree_tuning_job(spark: SparkSession, data_dir: str, model_dir: str |
     return spark.createDataFrame(
         [(depth, rows, rate, depth == best, test_error if depth == best else None) for depth, rows, rate in tuned],
         "max_depth int, validated bigint, error_rate double, chosen boolean, test_error double")
+
+
+def answer_tree_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year but the first, the error rate of a tree trained on the answers of all earlier years."""
+    examples = c.answer_examples(table(spark, data_dir, "answer_stats"), also=("posted_at",))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("posted_at") / 86_400_000_000).cast("int"))  # in UTC
+    examples = examples.withColumn("year", F.year(day)).persist()
+    counts = sorted(map(tuple, examples.groupBy("year").count().collect()))
+    trained, rows = 0, []
+    for year, tested in counts:
+        if trained:
+            model = c.fit_tree(examples.where(F.col("year") < year), FEATURES)
+            result = c.error_rate(c.predict(model, examples.where(F.col("year") == year), FEATURES)).first()
+            rows.append((year, trained, tested, result["error_rate"]))
+        trained += tested
+    examples.unpersist()
+    return spark.createDataFrame(rows, "year int, trained bigint, tested bigint, error_rate double")

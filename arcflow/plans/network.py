@@ -5,11 +5,14 @@ Each function reads the tables it needs from ``data_dir``.
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.operators import audiences, cohesion
 from arcflow.operators import pagerank as pr
+from arcflow.operators.routes import shortest_chains
 from arcflow.operators.triangles import timed_triangles
 from arcflow.session import stored
 from arcflow.sources.tables import account_ids, accounts, follow_edges, follows
@@ -22,6 +25,25 @@ def similar_audience_job(spark: SparkSession, data_dir: str, min_similarity: flo
     return audiences.similar_audiences(follow_edges(follows(spark, data_dir)), min_similarity, min_audience)
 
 
+def audience_cover_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``k`` accounts that together reach as many different followers as possible."""
+    chosen = audiences.audience_cover(follow_edges(follows(spark, data_dir)), k)
+    return spark.createDataFrame(chosen, "position int, id bigint, new_followers bigint, reached bigint")
+
+
+def follow_path_job(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """The shortest chain of follows for each of ``pairs`` (``source``, ``target``).
+
+    By default these are all pairs of the twenty accounts with the most followers.
+    """
+    edges = follow_edges(follows(spark, data_dir))
+    if pairs is None:
+        counts = edges.where("src <> dst").distinct().groupBy("dst").agg(F.count("*").alias("n"))
+        top = [row["dst"] for row in counts.orderBy(F.desc("n"), "dst").limit(20).collect()]
+        pairs = spark.createDataFrame(list(permutations(top, 2)), "source bigint, target bigint")
+    return shortest_chains(edges, pairs)
+
+
 def follow_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each account sits in the densely connected core of the graph."""
     return cohesion.core_numbers(follow_edges(follows(spark, data_dir)))

@@ -14,8 +14,9 @@ batch adds is summed up within the batch and merged into a bucketed table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -32,6 +33,34 @@ PAIRS = MergedTable("src bigint, dst bigint, first_followed_at timestamp, last_f
                      "last_ingested_at": F.max})
 MONTHLY_FOLLOWS = MergedTable("id bigint, month date, new_follows bigint", ("id", "month"), {"new_follows": F.sum})
 
+
+@dataclass(frozen=True)
+class RunTable(MergedTable):
+    """Runs of actions per ``id``: each begins at most ``gap`` microseconds after the one before it.
+
+    A row that falls between two runs joins them, whenever it arrives.
+    """
+    schema: str = "id bigint, started_at timestamp, ended_at timestamp, new_follows bigint"
+    key: tuple[str, ...] = ("id",)
+    rules: None = None
+    gap: int = 24 * 3600 * 1_000_000
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("bucket", "id").orderBy("started_at")
+        before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        apart = F.coalesce(F.unix_micros("started_at") - F.unix_micros(before) > self.gap, F.lit(True))
+        number = F.sum(F.col("apart").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return (rows.withColumn("apart", apart).withColumn("run", number).groupBy("bucket", "id", "run")
+                .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                     F.sum("new_follows").alias("new_follows")).drop("run"))
+
+    def bursts(self, spark: SparkSession, folder: str, min_follows: int = 3) -> DataFrame:
+        """The runs of at least ``min_follows`` actions so far."""
+        return self.read(spark, folder).where(F.col("new_follows") >= min_follows)
+
+
+FOLLOW_RUNS = RunTable()
+
 #: An action is late if it arrives more than so many microseconds after it happened.
 LATE_AFTER = 7 * 24 * 3600 * 1_000_000
 
@@ -108,6 +137,24 @@ def monthly_follows_stream(stream: DataFrame, checkpoint: str, folder: str) -> S
     return _each_action_once(stream, ["follower_id", "followee_id", "followed_at", "ingested_at"], checkpoint, write)
 
 
+def follow_runs_stream(stream: DataFrame, checkpoint: str, folder: str, runs: RunTable = FOLLOW_RUNS) -> StreamingQuery:
+    """Start the runs of new followers; actions without a time or more than a week late don't count.
+
+    Actions in the same stretch of ``runs.gap`` always share a run, so a batch is summed up
+    per stretch first and an account with very many followers costs a row for each.
+    """
+    happened = F.unix_micros("followed_at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.where(F.unix_micros("ingested_at") - happened <= LATE_AFTER)
+        stretches = (counted.groupBy(F.col("followee_id").alias("id"), F.floor(happened / runs.gap).alias("stretch"))
+                     .agg(F.min("followed_at").alias("started_at"), F.max("followed_at").alias("ended_at"),
+                          F.count("*").alias("new_follows")).drop("stretch"))
+        runs.merge(stretches, folder, batch_id)
+
+    return _each_action_once(stream, ["followee_id", "followed_at", "ingested_at"], checkpoint, write)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its error."""
     query.awaitTermination()

@@ -41,11 +41,14 @@ class MergedTable:
         rows = update
         if before:
             rows = rows.unionByName(spark.read.schema(self.schema).parquet(*before))
-        merged = (rows.withColumn("bucket", bucket).repartition("bucket").groupBy("bucket", *self.key)
-                  .agg(*[rule(name).alias(name) for name, rule in self.rules.items()]))
+        merged = self.combined(rows.withColumn("bucket", bucket).repartition("bucket"))
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/batch_id={batch_id}")
         update.unpersist()
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """The rows of whole buckets, with their ``bucket``, merged to one per key."""
+        return rows.groupBy("bucket", *self.key).agg(*[rule(name).alias(name) for name, rule in self.rules.items()])
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table after its last complete batch; empty before the first."""
         paths = self._newest(spark, folder).values()
