@@ -1,7 +1,7 @@
-"""How tightly accounts hang together: core numbers and strongly connected components.
+"""How tightly accounts hang together: core and truss numbers and strongly connected components.
 
-Both repeat a step until nothing changes.  Each step is stored, so a lost executor costs
-part of one step at most.  All take edges ``(src, dst)``; repeated edges count once.
+All repeat a step until nothing changes.  Each step is stored, so a lost executor costs
+part of one step at most.  They take edges ``(src, dst)``; repeated edges count once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcflow.operators.graph import vertices
+from arcflow.operators.triangles import undirected_triangles
 from arcflow.session import stored
 
 
@@ -39,6 +40,37 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return vertices(edges).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
 
 
+def truss_numbers(edges: DataFrame) -> DataFrame:
+    """``(a, b, truss)`` for each pair ``a < b`` of linked vertices: the largest ``k`` for which a
+    set of pairs holds this one and each pair of the set lies in ``k - 2`` triangles of the set.
+
+    Direction and self-loops make no difference.  Triangles are listed once.  Each pair
+    starts with the number of its triangles and then takes the largest ``k`` such that ``k`` of them have
+    no pair below ``k``, until no pair changes.  A pair with very many triangles is spread
+    over all tasks, as its triangles are counted per number first.
+    """
+    pairs = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    corners = F.array_sort(F.array("u", "v", "w"))
+    triangles = stored(undirected_triangles(edges).select(*(corners[i].alias(c) for i, c in enumerate("xyz"))), "triangles")
+    sides = [("x", "y"), ("x", "z"), ("y", "z")]
+    each = F.explode(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in sides))).alias("side")
+    held = stored(triangles.select(each).groupBy("side.a", "side.b").agg(F.count("*").alias("held")), "support")
+    above = Window.partitionBy("a", "b").orderBy(F.desc("level"))
+    while not held.isEmpty():
+        levels = triangles
+        for a, b in sides:
+            levels = levels.join(held.select(F.col("a").alias(a), F.col("b").alias(b), F.col("held").alias(a + b)), [a, b])
+        levels = (levels.select(each, F.least("xy", "xz", "yz").alias("level"))
+                  .groupBy("side.a", "side.b", "level").agg(F.count("*").alias("n")))
+        following = (levels.withColumn("reach", F.least("level", F.sum("n").over(above)))
+                     .groupBy("a", "b").agg(F.max("reach").alias("next")))
+        following = stored(following.join(held, ["a", "b"]), "support")
+        held = following.select("a", "b", F.col("next").alias("held"))
+        if following.where("next <> held").isEmpty():
+            break
+    return pairs.join(held, ["a", "b"], "left").select("a", "b", (F.coalesce("held", F.lit(0)) + 2).cast("int").alias("truss"))
+
+
 def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
     """``(id, value)``: the lowest value that reaches each vertex along the links, null if none does."""
     values = stored(values.withColumn("fresh", F.col("value").isNotNull()), "reached")

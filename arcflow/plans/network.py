@@ -49,6 +49,11 @@ def follow_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohesion.core_numbers(follow_edges(follows(spark, data_dir)))
 
 
+def follow_truss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly shared neighbours hold each connection between two accounts together."""
+    return cohesion.truss_numbers(follow_edges(follows(spark, data_dir)))
+
+
 def strong_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of accounts that can all reach each other by following follows."""
     return cohesion.strong_components(follow_edges(follows(spark, data_dir)))

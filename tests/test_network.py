@@ -1,4 +1,4 @@
-"""Cores, components, audiences, settled ranks and triangle times against plain versions on small graphs."""
+"""Cores, trusses, components, audiences, settled ranks and triangle times against plain versions on small graphs."""
 
 import random
 from collections import defaultdict
@@ -43,6 +43,31 @@ def test_core_numbers_equal_peeling(spark, edges):
     assert rows(cohesion.core_numbers(edges_df(spark, edges))) == _plain_cores(edges)
 
 
+def _plain_trusses(edges):
+    left = {(min(e), max(e)) for e in edges if e[0] != e[1]}
+    truss, k = dict.fromkeys(left, 2), 2
+    while left:
+        near = defaultdict(set)
+        for a, b in left:
+            near[a].add(b)
+            near[b].add(a)
+        loose = {(a, b) for a, b in left if len(near[a] & near[b]) < k - 1}
+        if loose:
+            truss.update(dict.fromkeys(loose, k))
+            left -= loose
+        else:
+            k += 1
+    return sorted((a, b, k) for (a, b), k in truss.items())
+
+
+FOUR_AND_A_TAIL = [(1, 2), (3, 1), (1, 4), (2, 3), (3, 2), (4, 2), (3, 4), (4, 5), (5, 5)]
+
+
+@pytest.mark.parametrize("edges", [*GRAPHS, FOUR_AND_A_TAIL, _random_edges(3, 14, 90)])
+def test_truss_numbers_equal_peeling(spark, edges):
+    assert rows(cohesion.truss_numbers(edges_df(spark, edges))) == _plain_trusses(edges)
+
+
 def _plain_components(edges):
     reach = {v: {v} for e in edges for v in e}
     for _ in reach:
