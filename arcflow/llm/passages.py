@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from arcflow.llm.groups import written
+from arcflow.llm.groups import map_groups, written
 from arcflow.llm.shingles import mix, shingles, words
 
 #: Words of the shortest passage, words per shingle, and the least similarity.
@@ -34,6 +34,8 @@ RUN = 21
 FREQUENT_ROWS, FREQUENT_VALUES = 10_000, 10_000
 #: Parts that the rows of a frequent value are dealt to.
 PARTS = 200
+#: Documents that are compared with the same first one in one go.
+PARTNERS = 64
 #: One document in so many is read to see which values are frequent.
 SHOWN = 16
 #: Shingles of texts that are treated together.
@@ -173,7 +175,18 @@ def _alike(place: np.ndarray, same: np.ndarray) -> list[tuple[int, int, float]]:
     return found
 
 
-def shared_passages(text: bytes, source: bytes, marks: list[tuple[int, int]]) -> tuple[
+class Source:
+    """The shingles of a text that others are compared with, ready to be looked up."""
+
+    def __init__(self, text: bytes) -> None:
+        self.shingles = shingles(words(text)[0], SHINGLE)
+        self.order = np.argsort(self.shingles, kind="stable")
+        self.ranked = self.shingles[self.order]
+        #: Sorts by shingle, then by position.
+        self.keys = np.searchsorted(self.ranked, self.ranked) * len(self.ranked) + self.order
+
+
+def shared_passages(text: bytes, source: Source, marks: list[tuple[int, int]]) -> tuple[
         list[tuple[int, int, int, float]], list[tuple[int, int, bool]]]:
     """The passages around marks that ``source`` has too, and where the texts part around each mark.
 
@@ -183,17 +196,15 @@ def shared_passages(text: bytes, source: bytes, marks: list[tuple[int, int]]) ->
     passage yet.
     """
     hashes, starts, ends = words(text)
-    own, other = shingles(hashes, SHINGLE), shingles(words(source)[0], SHINGLE)
+    own, other, order, ranked, keys = shingles(hashes, SHINGLE), source.shingles, source.order, source.ranked, source.keys
+    size = len(other)
     characters = np.concatenate([[0], np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)])
-    order = np.argsort(other, kind="stable")
-    ranked, size = other[order], len(other)
     left, right = np.searchsorted(ranked, own), np.searchsorted(ranked, own, side="right")
     # Only marks in a stretch with enough shingles that are anywhere in the other text can lie in a passage.
     counts = np.concatenate([[0], np.cumsum(right > left)])
     enough = np.flatnonzero(_likeness(counts[SPAN:] - counts[:-SPAN], SPAN, SPAN) >= SIMILARITY)
     first, reach = np.array(marks).T
     hopeful = np.searchsorted(enough, first + reach + 1 - SPAN) < np.searchsorted(enough, first, side="right")
-    keys = np.searchsorted(ranked, ranked) * size + order
     known: list[tuple[int, int, float]] = []
     tried = set()
 
@@ -261,38 +272,40 @@ def with_first_document(windows: DataFrame, sample: DataFrame | None = None, lat
 def _compared(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """Compares the document of each mark with ``low``, once for all marks that both share.
 
+    The documents to compare with the same ``low`` come together in groups of about
+    ``PARTNERS``, so its text is sent and prepared once for each group.
     Rows with ``n_words`` are passages, as in :func:`find_repeated_passages`; the others are
     marks to go on from, with ``value``, ``at`` and ``open``.
     """
-    own, pair = ["doc_id", "version"], ["doc_id", "version", "low"]
-    pairs = written(marks.groupBy(*pair).agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
-    roles = (pairs.select(F.col("doc_id").alias("id"), *pair, F.lit(True).alias("later"))
-             .unionAll(pairs.select(F.col("low").alias("id"), *pair, F.lit(False))))
-    sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(roles, "id")
-             .where("id = low or version = text_version"))
+    pairs = written(marks.groupBy("doc_id", "version", "low").agg(F.collect_set(F.struct("at", "reach")).alias("marks")), "passage-pairs")
+    many = pairs.groupBy("low").agg(F.ceil(F.count("*") / PARTNERS).alias("groups")).where("groups > 1")
+    group = F.xxhash64("low", F.pmod(F.xxhash64("doc_id"), F.coalesce("groups", F.lit(1))))
+    later = pairs.join(many, "low", "left").select(F.col("doc_id").alias("id"), "version", "low", group.alias("group"), "marks")
     # A first document whose id repeats is all of its texts.
-    both = sides.groupBy(*pair).agg(
-        F.max(F.when(F.col("later"), F.col("text"))).alias("text"),
-        F.array_join(F.collect_set(F.when(~F.col("later"), F.col("text"))), "\n").alias("source")).join(pairs, pair)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            sides = [batch.column(i).cast(pa.binary()).to_pylist() for i in (3, 4)]
-            for *key, text, source, shared in zip(*(batch.column(i).to_pylist() for i in range(3)), *sides,
-                                                  batch.column(5).to_pylist(), strict=True):
-                found, parting = shared_passages(text, source, sorted((m["at"], m["reach"]) for m in shared))
-                rows += [(*key, *passage, None, None, None) for passage in found]
-                rows += [(*key, None, None, None, None, *place) for place in parting]
-            columns = list(zip(*rows, strict=True)) or [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
-
-    long = pa.int64()
-    types = {"doc_id": long, "version": pa.int32(), "first_doc_id": long, "start": long, "end": long, "n_words": long,
-             "similarity": pa.float64(), "value": long, "at": pa.int32(), "open": pa.bool_()}
-    return written(both.select(*own, "low", "text", "source", "marks").mapInArrow(
-        run, "doc_id long, version int, first_doc_id long, start long, end long, n_words long, similarity double, "
-             "value long, at int, open boolean"), "compared-texts")
+    first = later.select("low", "group").distinct().select(
+        F.col("low").alias("id"), F.lit(None).cast("int").alias("version"), "low", "group", F.lit(None).cast(later.schema["marks"].dataType).alias("marks"))
+    sides = (texts.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version"), "text").join(later.unionAll(first), "id")
+             .where("version is null or version = text_version").drop("text_version"))
+
+    def handle(table: pa.Table) -> list[tuple]:
+        ids, versions, lows, shared = (table.column(c).to_pylist() for c in ("id", "version", "low", "marks"))
+        own = table.column("text").cast(pa.binary()).to_pylist()
+        sources: dict[int, set[bytes]] = {}
+        for low, text, given in zip(lows, own, shared, strict=True):
+            if given is None:
+                sources.setdefault(low, set()).add(text)
+        prepared = {low: Source(b"\n".join(sorted(parts))) for low, parts in sources.items()}
+        compared = {(key, version, low): (text, given) for key, version, low, text, given in zip(ids, versions, lows, own, shared, strict=True)
+                    if given is not None}
+        rows = []
+        for pair, (text, given) in compared.items():
+            found, parting = shared_passages(text, prepared[pair[2]], sorted((m["at"], m["reach"]) for m in given))
+            rows += [(*pair, *passage, None, None, None) for passage in found]
+            rows += [(*pair, None, None, None, None, *place) for place in parting]
+        return rows
+
+    return written(map_groups(sides, "group", handle, "doc_id long, version int, first_doc_id long, start long, end long, "
+                              "n_words long, similarity double, value long, at int, open boolean"), "compared-texts")
 
 
 def find_repeated_passages(documents: DataFrame) -> DataFrame:
