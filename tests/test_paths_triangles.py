@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from arcflow.operators import paths as p
 from arcflow.operators import skew
@@ -158,3 +159,9 @@ def test_triangles_per_vertex_against_brute_force(spark, seed, monkeypatch):
     got = {r["id"]: r["triangles"] for r in t.triangles_per_vertex(edges_df(spark, pairs)).collect()}
     assert got == dict(want)
     assert sum(got.values()) == 3 * t.triangle_counts(edges_df(spark, pairs)).first()["simple"]
+
+
+def test_closed_walks_of_one_account_are_dealt_over_tasks(spark):
+    listed = t.closed_walks(edges_df(spark, [(1, 1)] * 60))
+    shares = [r["count"] for r in listed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 60 ** 3 and max(shares) < 60 ** 3 / 2
