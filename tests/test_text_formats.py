@@ -1,6 +1,9 @@
+import os
+
 import pytest
 
 from arcflow.plans import dump_jobs
+from arcflow.sinks import text
 from arcflow.sinks.text import read_text_lines, write_paths, write_rank_state, write_rows
 from arcflow.sources.dump import csv_fields, followee_tokens, multi_pair_edges, single_pair_edges
 from arcflow.sources.labeled import parse_labeled
@@ -135,3 +138,12 @@ def test_follower_counts_keep_ids_exactly_and_set_bad_lines_aside(spark, tmp_dir
         assert {r["id"]: r["followers"] for r in counts.collect()} == {i: 1 + (i == "0123") for i in ids}
         aside = spark.read.parquet(f"{tmp_dir}/{name}/quarantine")
         assert sorted(r["line_id"] for r in aside.collect()) == [5, 6]
+
+
+def test_stored_paths_take_little_room_and_several_files(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(text, "PATHS_PER_FILE", 4000)
+    paths = spark.range(10_000, numPartitions=1).selectExpr("1000000000000 + id div 100 src", "1000000000001 mid", "1000000000000 + id dst")
+    write_paths(paths, f"{tmp_dir}/paths")
+    files = [f for f in os.scandir(f"{tmp_dir}/paths") if f.name.startswith("part-")]
+    assert len(files) == 3 and sum(f.stat().st_size for f in files) < 10_000 * 42 / 4
+    assert rows(read_paths(spark, f"{tmp_dir}/paths")) == rows(paths)
