@@ -76,3 +76,23 @@ def test_tuning_chooses_one_depth_that_beats_the_most_frequent_label(spark, data
     labels = answers._split(spark, f"{data_root}/sf0.001").where("is_train").groupBy("label").count().collect()
     assert chosen[0].error_rate < 1 - max(r["count"] for r in labels) / sum(r["count"] for r in labels)
     assert classify.tree_of(classify.load_tree(f"{tmp_dir}/model")).depth <= chosen[0].max_depth
+
+
+def _plain_recommendations(edges, accounts, k):
+    links = {(a, b) for a, b in edges if a != b}
+    followers = Counter(b for _, b in links)
+    shared = Counter((a, c) for a, b in links for via, c in links if b == via and a != c)
+    out = []
+    for a in accounts:
+        found = [(-n, -followers[c], c) for (x, c), n in shared.items() if x == a and c in accounts and (a, c) not in links]
+        out += [(a, i, c, -n, -f) for i, (n, f, c) in enumerate(sorted(found)[:k], 1)]
+    return sorted(out)
+
+
+def test_recommendations_count_paths_where_they_are_listed(spark):
+    edges, accounts = _random_edges(3, 20, 90), set(range(1, 19))
+    ids = spark.createDataFrame([(a,) for a in accounts], "id long")
+    got = social.recommend_follows(edges_df(spark, edges), ids, k=4, per_task=20)
+    assert rows(got) == _plain_recommendations(edges, accounts, 4)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
