@@ -96,3 +96,16 @@ def test_recommendations_count_paths_where_they_are_listed(spark):
     assert rows(got) == _plain_recommendations(edges, accounts, 4)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+
+
+def test_distance_sketches_are_never_broadcast(spark, monkeypatch):
+    plans = []
+    store = social.stored
+
+    def noted(frame, name):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(frame, name)
+
+    monkeypatch.setattr(social, "stored", noted)
+    social.pairs_within(edges_df(spark, FRIENDS), most=2)
+    assert len(plans) == 4 and not any("BroadcastHashJoin" in plan for plan in plans)
