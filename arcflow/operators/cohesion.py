@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcflow.operators.graph import vertices
+from arcflow.operators.pagerank import along_links, by_id, link_table, prepare_links
 from arcflow.operators.triangles import undirected_triangles
 from arcflow.session import stored
 
@@ -18,25 +19,43 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, core)``: the largest ``k`` for which a set of vertices holds ``id`` and each
     vertex of the set has ``k`` neighbours in it.
 
-    Direction and self-loops make no difference.  Everyone starts with the number of
-    their neighbours and then takes the largest ``k`` such that ``k`` neighbours have ``k`` or
-    more, until nobody changes.  The neighbours of a vertex are counted per number
-    first, so one with very many neighbours is spread over all tasks.
+    Direction and self-loops make no difference.  Everyone starts with the largest ``k``
+    such that ``k`` neighbours have ``k`` neighbours or more, and goes down while fewer than
+    ``k`` neighbours have reached ``k``.  Each vertex remembers how many neighbours have
+    reached each number up to its own, so only those that went down tell their neighbours.
+    What they tell is added up per neighbour and number first, so a vertex with very many
+    neighbours is spread over all tasks.
     """
     links = edges.where("src <> dst").select("src", "dst")
-    links = stored(links.unionAll(links.select("dst", "src")).distinct(), "neighbours")
-    cores = stored(links.groupBy(F.col("src").alias("id")).agg(F.count("*").cast("int").alias("core")), "cores")
-    above = Window.partitionBy("id").orderBy(F.desc("level"))
-    while True:
-        own = cores.select(F.col("id").alias("src"), F.col("core").alias("own"))
-        levels = (links.join(cores.select(F.col("id").alias("dst"), "core"), "dst").join(own, "src")
-                  .groupBy(F.col("src").alias("id"), "own", F.least("core", "own").alias("level")).agg(F.count("*").alias("n")))
-        following = (levels.withColumn("reach", F.least("level", F.sum("n").over(above)))
-                     .groupBy("id", "own").agg(F.max("reach").cast("int").alias("core")))
-        following = stored(following, "cores")
-        cores = following.select("id", "core")
-        if following.where("core <> own").isEmpty():
-            break
+    links, near = link_table(stored(links.unionAll(links.select("dst", "src")).distinct().withColumn("n", F.lit(1)), "neighbours"))
+    links = prepare_links(links.select("src", "_salt", "dst"))
+    above = Window.partitionBy("id").orderBy(F.desc("out"))
+    cores = (along_links(links, near, "out").groupBy("id", "out").agg(F.count("*").alias("n"))
+             .withColumn("reach", F.least("out", F.sum("n").over(above))).groupBy("id").agg(F.max("reach").cast("int").alias("core")))
+    known = stored(cores.join(near, "id").select("id", "_s", "core", F.expr("array_repeat(0L, core)").alias("reached")), "cores")
+    size, known = known.count(), by_id(known)
+    # Who tells its neighbours that it has, or no longer has, reached the numbers above low up to high.
+    told = known.select("id", "_s", F.lit(0).alias("low"), F.col("core").alias("high"), F.lit(1).alias("change"))
+    later = known.limit(0)
+    while not told.isEmpty():
+        news = (along_links(links, told, "low", "high", "change").groupBy("id", "low", "high").agg(F.sum("change").alias("change"))
+                .groupBy("id").agg(F.collect_list(F.struct("low", "high", "change")).alias("news")))
+        newest = F.coalesce("later.reached", "known.reached")
+        reached = F.expr("transform(reached, (n, i) -> n + aggregate(news, 0L, (s, x) -> s + if(x.low <= i and i < x.high, x.change, 0L)))")
+        heard = (known.alias("known").join(news, "id").join(later.alias("later"), "id", "left")
+                 .select("id", "known._s", newest.alias("reached"), "news").select("id", "_s", F.size("reached").alias("was"), reached.alias("reached"))
+                 .withColumn("core", F.expr("size(filter(reached, (n, i) -> n > i))")))
+        heard = stored(heard.withColumn("reached", F.expr("slice(reached, 1, core)")), "cores")
+        told = heard.where("core < was").select("id", "_s", F.col("core").alias("low"), F.col("was").alias("high"), F.lit(-1).alias("change"))
+        heard = heard.select(known.columns)
+        later = stored(heard.unionAll(later.join(heard, "id", "left_anti").select(known.columns)), "cores")
+        if later.count() > size / 8:
+            merged = by_id(stored(later.unionAll(known.join(later, "id", "left_anti").select(known.columns)), "cores"))
+            known.unpersist()
+            known, later = merged, later.limit(0)
+    cores = stored(later.unionAll(known.join(later, "id", "left_anti").select(known.columns)).select("id", "core"), "cores")
+    links.unpersist()
+    known.unpersist()
     return vertices(edges).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
 
 

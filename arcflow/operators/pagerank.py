@@ -52,7 +52,7 @@ class DeferredResult:
     carry: float
 
 
-def _link_table(weighted: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+def link_table(weighted: DataFrame, block: int = LINK_BLOCK) -> tuple[DataFrame, DataFrame]:
     """``links (src, _salt, dst, n)`` and ``out (id, out, _s)`` from weighted
     edges ``(src, dst, n)``; ``out`` sums ``n``."""
     out = weighted.groupBy(F.col("src").alias("id")).agg(
@@ -64,14 +64,20 @@ def _link_table(weighted: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     return links, out
 
 
+def along_links(links: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each row of ``values (id, _s, ...)`` at every successor ``id`` it has in ``links``.
+
+    The links are streamed past the values, which are few per partition, and are never sorted.
+    """
+    src = values.select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"), *columns)
+    kept = [c for c in links.columns if c not in ("src", "_salt", "dst")]
+    return links.join(src.hint("shuffle_hash"), ["src", "_salt"]).select(F.col("dst").alias("id"), *kept, *columns)
+
+
 def _contributions(state: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """``(id, _sum)``: ``sum over links u->v of n * value(u) / out(u)``."""
-    src = state.where(F.col("out") > 0).select(
-        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"),
-        (F.col(value) / F.col("out")).alias("_share"))
-    contrib = links.join(src, ["src", "_salt"]).select(
-        F.col("dst").alias("id"), (F.col("n") * F.col("_share")).alias("_c"))
-    return contrib.groupBy("id").agg(F.sum("_c").alias("_sum"))
+    shares = state.where(F.col("out") > 0).select("id", "_s", (F.col(value) / F.col("out")).alias("_share"))
+    return along_links(links, shares, "_share").groupBy("id").agg(F.sum(F.col("n") * F.col("_share")).alias("_sum"))
 
 
 def initial_state(edges: DataFrame, vertex_ids: DataFrame | None = None) -> DataFrame:
@@ -98,7 +104,7 @@ def one_step(edges: DataFrame, vertex_ids: DataFrame | None = None,
     """``(id, rank)`` after one damped step from all-ones ranks, without
     dangling redistribution; edge rows count with repeats and vertices
     without in-links get exactly 0.15."""
-    links, out = _link_table(weighted_edges(edges), block)
+    links, out = link_table(weighted_edges(edges), block)
     verts = vertices(edges, vertex_ids)
     state = (verts.join(out, "id", "left").fillna({"out": 0.0, "_s": 1})
              .withColumn("rank", F.lit(1.0)))
@@ -131,13 +137,13 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _prepare_links(links: DataFrame) -> DataFrame:
+def prepare_links(links: DataFrame) -> DataFrame:
     """Persist the loop-invariant link table hash-partitioned by its join key,
     so iterations shuffle only the (much smaller) rank side."""
     return links.repartition(_partitions(links), "src", "_salt").persist()
 
 
-def _by_id(state: DataFrame) -> DataFrame:
+def by_id(state: DataFrame) -> DataFrame:
     """Persist what stays the same for each vertex, partitioned by ``id``, so that
     an iteration shuffles only the new sums."""
     return state.repartition(_partitions(state), "id").persist()
@@ -172,9 +178,9 @@ def pagerank_exact(edges: DataFrame, vertex_ids: DataFrame | None = None, iterat
     """``(id, rank)`` after ``iterations`` exact-mode iterations."""
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
-    links = _prepare_links(links)
-    fixed = _by_id(_vertex_state(vertices(edges, vertex_ids), out, "rank"))
+    links, out = link_table(weighted_edges(distinct_edges(edges)), block)
+    links = prepare_links(links)
+    fixed = by_id(_vertex_state(vertices(edges, vertex_ids), out, "rank"))
     state, n, cached = fixed, fixed.count(), []
     for i in range(1, iterations + 1 if n else 1):
         d = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
@@ -202,8 +208,8 @@ def pagerank_converged(edges: DataFrame, vertex_ids: DataFrame | None = None,
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be > 0")
-    links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
-    links = _prepare_links(links)
+    links, out = link_table(weighted_edges(distinct_edges(edges)), block)
+    links = prepare_links(links)
     verts = vertices(edges, vertex_ids)
     state = _vertex_state(verts, out, "rank").select("id", "out", "_s", "rank").persist()
     n = state.count()
@@ -244,8 +250,8 @@ def settled_ranks(edges: DataFrame, vertex_ids: DataFrame | None = None, seeds:
     the fewer links have changed since, the fewer iterations follow.  Vertices without
     a row there start like all others do otherwise.  Each iteration is stored.
     """
-    links, out = _link_table(weighted_edges(distinct_edges(edges)), block)
-    links, verts = _prepare_links(links), vertices(edges, vertex_ids)
+    links, out = link_table(weighted_edges(distinct_edges(edges)), block)
+    links, verts = prepare_links(links), vertices(edges, vertex_ids)
     fixed = _vertex_state(verts, out, "_given")
     if seeds is not None:
         chosen = verts.join(seeds, "id", "left_semi")
@@ -284,9 +290,9 @@ def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    links, out = _link_table(weighted, block)
-    links = _prepare_links(links)
-    fixed = _by_id(scores.select("id", "score").join(out, "id", "left").fillna({"out": 0.0, "_s": 1}))
+    links, out = link_table(weighted, block)
+    links = prepare_links(links)
+    fixed = by_id(scores.select("id", "score").join(out, "id", "left").fillna({"out": 0.0, "_s": 1}))
     if n is None:
         n = fixed.count()
     state, cached = fixed, []
@@ -322,7 +328,7 @@ def pagerank_deferred(edges: DataFrame, vertex_ids: DataFrame | None = None,
                                block=block, on_iteration=on_iteration)
 
 
-def first_by_id(ranks: DataFrame, n: int = 100) -> DataFrame:
+def firstby_id(ranks: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` rows with the lowest ids, ordered by id (not by rank)."""
     return ranks.orderBy("id").limit(n)
 
@@ -330,6 +336,6 @@ def first_by_id(ranks: DataFrame, n: int = 100) -> DataFrame:
 def rank_sum(ranks: DataFrame, first_n: int | None = None) -> DataFrame:
     """One row ``(rank_sum, vertices)`` over all rows or the ``first_n``
     lowest ids."""
-    rows = ranks if first_n is None else first_by_id(ranks, first_n)
+    rows = ranks if first_n is None else firstby_id(ranks, first_n)
     return rows.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank_sum"),
                     F.count(F.lit(1)).cast("long").alias("vertices"))

@@ -43,6 +43,26 @@ def test_core_numbers_equal_peeling(spark, edges):
     assert rows(cohesion.core_numbers(edges_df(spark, edges))) == _plain_cores(edges)
 
 
+def _count_stored(monkeypatch, module):
+    """Names and row counts of what ``module`` stores from now on."""
+    kept, plain = [], module.stored
+
+    def counted(frame, name):
+        frame = plain(frame, name)
+        kept.append((name, frame.count()))
+        return frame
+
+    monkeypatch.setattr(module, "stored", counted)
+    return kept
+
+
+def test_core_numbers_leave_settled_vertices_alone(spark, monkeypatch):
+    kept = _count_stored(monkeypatch, cohesion)
+    edges = [(i, i + 1) for i in range(24)] + [(100 + 2 * i, 101 + 2 * i) for i in range(300)]
+    assert rows(cohesion.core_numbers(edges_df(spark, edges))) == _plain_cores(edges)
+    assert sum(n for name, n in kept if name == "cores") < 6 * 625
+
+
 def _plain_trusses(edges):
     left = {(min(e), max(e)) for e in edges if e[0] != e[1]}
     truss, k = dict.fromkeys(left, 2), 2
