@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions.numeric import truncate_decimals
 from arcflow.operators.graph import distinct_edges, vertices, weighted_edges
+from arcflow.operators.rank_blocks import LINKS_TOGETHER, first_state, next_state, rank_blocks, rank_total, ranks_of, with_seeds
 from arcflow.session import stored
 
 DAMPING = 0.85
@@ -240,39 +241,36 @@ def pagerank_converged(edges: DataFrame, vertex_ids: DataFrame | None = None,
 
 
 def settled_ranks(edges: DataFrame, vertex_ids: DataFrame | None = None, seeds: DataFrame | None = None,
-                  start: DataFrame | None = None, tolerance: float = 5e-5, block: int = LINK_BLOCK) -> DataFrame:
-    """``(id, rank)`` once no rank changes by more than ``tolerance`` times itself.
+                  start: DataFrame | None = None, tolerance: float = 5e-5, block: int = LINKS_TOGETHER,
+                  checkpoint_every: int = 2) -> DataFrame:
+    """``(id, rank)`` once no rank has changed by more than ``tolerance`` times itself since it was passed on.
 
     Ranks solve the equation of the *exact* form.  ``seeds``, distinct ids, makes it
     personal: what is not passed along links, and what dangling vertices hold, goes to
     the seeds alone, so vertices that no seed reaches have rank 0, and all have if there is
     no seed.  ``start`` holds ranks to go on from, for example of the graph a day ago:
-    the fewer links have changed since, the fewer iterations follow.  Vertices without
-    a row there start like all others do otherwise.  Each iteration is stored.
+    the fewer links have changed since, the fewer ranks move.  Vertices without
+    a row there start like all others do otherwise.
     """
-    links, out = link_table(weighted_edges(distinct_edges(edges)), block)
-    links, verts = prepare_links(links), vertices(edges, vertex_ids)
-    fixed = _vertex_state(verts, out, "_given")
+    blocks = rank_blocks(edges, vertex_ids, block)
     if seeds is not None:
-        chosen = verts.join(seeds, "id", "left_semi")
-        weight = verts.count() / max(chosen.count(), 1)
-        fixed = fixed.drop("_given").join(chosen.withColumn("_given", F.lit(float(weight))), "id", "left").fillna({"_given": 0.0})
-    state = fixed.withColumn("rank", F.col("_given"))
-    if start is not None:
-        state = fixed.join(start.select("id", "rank"), "id", "left").withColumn("rank", F.coalesce("rank", "_given"))
-    held = F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(0.0))
-    state = stored(state.withColumn("moves", F.lit(True)), "ranks")
+        blocks = with_seeds(blocks, seeds)
+    state, before, i = first_state(blocks, DAMPING, tolerance, start).persist(), None, 0
+    cached = [state]
     while True:
-        n, dangling, moves = state.agg(F.count("*"), held, F.max("moves")).first()
-        if not moves:
+        moving, dangling = state.agg(F.max("moving"), F.sum("dangling")).first()
+        if not moving and (before is not None or not blocks.vertices):
             break
-        rank = ((F.lit(TELEPORT) + F.lit(DAMPING * dangling / n)) * F.col("_given")
-                + F.lit(DAMPING) * F.coalesce("_sum", F.lit(0.0)))
-        state = stored(state.join(_contributions(state, links, "rank"), "id", "left").select(
-            "id", "out", "_s", "_given", rank.alias("rank"), (F.abs(rank - F.col("rank")) > tolerance * rank).alias("moves")), "ranks")
-    links.unpersist()
-    return state.select("id", "rank")
-
+        i += 1
+        base = TELEPORT + DAMPING * dangling / blocks.vertices
+        state = _advance(next_state(blocks, state, DAMPING, base, before, tolerance), i, checkpoint_every, False, cached)
+        before = base
+    total = rank_total(state)
+    ranks = stored(ranks_of(blocks, state, blocks.vertices / total if total else 1.0), "ranks")
+    for kept in cached:
+        kept.unpersist()
+    blocks.release()
+    return ranks
 
 
 def deferred_iterations(weighted: DataFrame, scores: DataFrame, iterations: int,
