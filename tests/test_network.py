@@ -8,7 +8,7 @@ from itertools import combinations, permutations
 import pytest
 from arcflow_rows import edges_df, rows
 
-from arcflow.operators import audiences, cohesion, pagerank
+from arcflow.operators import audiences, cohesion, pagerank, rank_blocks
 from arcflow.plans import network
 
 
@@ -147,6 +147,22 @@ def test_settled_ranks_solve_the_equation(spark, edges, seeds):
         assert got.keys() == want.keys() and all(abs(got[v] - r) <= 5e-4 * r for v, r in want.items())
 
 
+def test_blocks_send_packed_vectors_and_only_ranks_that_move(spark, monkeypatch):
+    monkeypatch.setattr(rank_blocks, "LINKS_TOGETHER", 40)
+    edges = GRAPHS[4] + [(7, 7)]
+    blocks = rank_blocks.rank_blocks(edges_df(spark, edges), together=16)
+    assert blocks.blocks > 2 and blocks.cells.count() > blocks.blocks
+    state, before, moving = rank_blocks.first_state(blocks, 0.85, 1e-2), None, []
+    for _ in range(12):
+        base = 0.15 + 0.85 * state.agg({"dangling": "sum"}).first()[0] / blocks.vertices
+        state = rank_blocks.next_state(blocks, state, 0.85, base, before, 1e-2).checkpoint()
+        moving.append(sum(any(r["share"]) for r in state.collect()))
+        before = base
+    assert moving[0] == blocks.blocks and moving[-1] < blocks.blocks
+    want = _plain_ranks(edges, set())
+    assert dict(rows(rank_blocks.ranks_of(blocks, state))) == pytest.approx(want, rel=0.07)
+
+
 def _log(spark, links, folder):
     """A follow log made up for the test: (follower, followee, days or None, day of arrival)."""
     start = datetime(2024, 1, 30, 12, tzinfo=timezone.utc)
