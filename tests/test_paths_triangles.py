@@ -165,3 +165,15 @@ def test_closed_walks_of_one_account_are_dealt_over_tasks(spark):
     listed = t.closed_walks(edges_df(spark, [(1, 1)] * 60))
     shares = [r["count"] for r in listed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 60 ** 3 and max(shares) < 60 ** 3 / 2
+
+
+def test_wedges_are_never_rows_of_a_join(spark):
+    """One join finds the triangles: neighbours compare lists of ids."""
+    draw = random.Random(5)
+    edges = [(draw.randrange(25), draw.randrange(25)) for _ in range(150)] + [(0, i) for i in range(1, 25)]
+    linked = {frozenset(e) for e in edges if e[0] != e[1]}
+    found = t.triangle_corners(edges_df(spark, edges))
+    want = [set(c) for c in itertools.combinations(range(25), 3) if all(frozenset(pair) in linked for pair in itertools.combinations(c, 2))]
+    got = [set(row) for row in found.collect()]
+    assert len(got) == len(want) > 50 and all(c in got for c in want)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
