@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arcflow.operators.graph import vertices
 from arcflow.operators.pagerank import along_links, by_id, link_table, prepare_links
-from arcflow.operators.triangles import undirected_triangles
+from arcflow.operators.triangles import triangle_corners
 from arcflow.session import stored
 
 
@@ -70,7 +70,7 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     corners = F.array_sort(F.array("u", "v", "w"))
-    triangles = stored(undirected_triangles(edges).select(*(corners[i].alias(c) for i, c in enumerate("xyz"))), "triangles")
+    triangles = stored(triangle_corners(edges).select(*(corners[i].alias(c) for i, c in enumerate("xyz"))), "triangles")
     sides = [("x", "y"), ("x", "z"), ("y", "z")]
     each = F.explode(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in sides))).alias("side")
     held = stored(triangles.select(each).groupBy("side.a", "side.b").agg(F.count("*").alias("held")), "support")
