@@ -91,17 +91,32 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
 
 
 def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
-    """``(id, value)``: the lowest value that reaches each vertex along the links, null if none does."""
+    """``(id, value)``: the lowest value that reaches each vertex along the links, null if none does.
+
+    The links are dealt once and stay in place; only values that are new to a vertex travel.
+    """
+    links, out = link_table(links.withColumn("n", F.lit(1)))
+    links = prepare_links(links.select("src", "_salt", "dst"))
+    values = values.join(out.select("id", "_s"), "id", "left")
     values = stored(values.withColumn("fresh", F.col("value").isNotNull()), "reached")
     while not values.where("fresh").isEmpty():
-        sent = (links.join(values.where("fresh").select(F.col("id").alias("src"), F.col("value").alias("sent")), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("sent")))
+        sent = (along_links(links, values.where("fresh and _s is not null"), "value")
+                .groupBy("id").agg(F.min("value").alias("sent")))
         lower = F.expr("sent is not null and (value is null or sent < value)")
         values = stored(values.join(sent, "id", "left").select(
-            "id", F.least("value", "sent").alias("value"), lower.alias("fresh")), "reached")
+            "id", "_s", F.least("value", "sent").alias("value"), lower.alias("fresh")), "reached")
+    links.unpersist()
     return values.select("id", "value")
 
 
+def _loose_ends(links: DataFrame) -> DataFrame:
+    """``id`` of the vertices that have links in one direction only."""
+    ends = F.array(F.struct(F.col("src").alias("id"), F.lit(True).alias("leads"), F.lit(False).alias("led")),
+                   F.struct(F.col("dst").alias("id"), F.lit(False).alias("leads"), F.lit(True).alias("led")))
+    found = links.select(F.inline(ends)).groupBy("id").agg(F.bool_or("leads").alias("leads"), F.bool_or("led").alias("led"))
+    return stored(found.where("not (leads and led)").select("id"), "loose-ends")
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(id, component, members)``: who can reach each other along the edges.
 
@@ -115,13 +130,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     found = None
     while True:
         # Links that cannot be on a circle, as nothing leads to them or on from them.
-        while True:
-            inner = (links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-                     .join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"))
-            inner, before = stored(inner.select("src", "dst"), "links"), links.count()
-            links = inner
-            if inner.count() == before:
-                break
+        while not (loose := _loose_ends(links)).isEmpty():
+            links = stored(links.join(loose.withColumnRenamed("id", "src"), "src", "left_anti")
+                           .join(loose.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"), "links")
         if links.isEmpty():
             break
         colours = stored(_spread(links, vertices(links).withColumn("value", F.col("id"))), "colours")

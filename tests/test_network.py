@@ -102,6 +102,13 @@ def test_strong_components_equal_reachability(spark, edges):
     assert rows(cohesion.strong_components(edges_df(spark, edges))) == _plain_components(edges)
 
 
+def test_strong_components_write_links_again_only_if_some_fall_away(spark, monkeypatch):
+    kept = _count_stored(monkeypatch, cohesion)
+    edges = [(1, 2), (2, 3), (3, 1)]
+    assert rows(cohesion.strong_components(edges_df(spark, edges))) == _plain_components(edges)
+    assert [name for name, _ in kept].count("links") == 3  # all, those within a colour and those left for the next pass
+
+
 @pytest.mark.parametrize("least", [0.3, 0.5, 1.0])
 def test_similar_audiences_miss_no_pair(spark, monkeypatch, least):
     monkeypatch.setattr("arcflow.operators.skew.DEFAULT_BLOCK", 5)
